@@ -102,9 +102,11 @@ def dim_symbol(versions: DataFrame, activity: DataFrame, raw: DataFrame) -> Data
         *activity_cols, stale)
 
 
-def build_fact(raw: DataFrame, dim: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
+def build_fact(raw: DataFrame, dim: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Point-in-time join of staged candles to the symbol version valid at the candle's minute.
 
+    ``loaded_at`` stamps every row; without it the raw rows' own ``loaded_at`` is kept.
+
     Equi-join on symbol with the validity range as a residual condition; the
     dimension is small, so adaptive execution broadcasts it and the candles are
     never shuffled for this join.
@@ -115,8 +117,8 @@ def build_fact(raw: DataFrame, dim: DataFrame, loaded_at: _dt.datetime) -> DataF
     cond = ((staged["symbol"] == d["_d_symbol"]) & (staged["minute"] >= d["valid_from"])
             & (d["valid_to"].isNull() | (staged["minute"] < d["valid_to"])))
     j = staged.join(d, cond, "inner")
-    return j.select(*[c for c in FACT_COLUMNS if c != "loaded_at"],
-                    F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+    stamp = F.col("loaded_at") if loaded_at is None else F.lit(loaded_at).cast("timestamp").alias("loaded_at")
+    return j.select(*[c for c in FACT_COLUMNS if c != "loaded_at"], stamp)
 
 
 def rows_since_last_load(raw: DataFrame, loads: DataFrame, source_target: str = "klines_1m",

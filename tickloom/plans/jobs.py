@@ -77,8 +77,7 @@ def late_trade_lateness_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def stream_counters(spark: SparkSession, root: str) -> DataFrame:
     """Consumed, late and malformed messages and bars written."""
     w = Landed(spark, root)
-    distinct = (trade_source.classify_messages(w.messages).select("kafka_partition", "kafka_offset", "valid")
-                .dropDuplicates(["kafka_partition", "kafka_offset"]))
+    distinct = trade_source.message_validity(w.messages)
     return stream_stats.stream_counters(distinct, w.flagged, w.stream_bars)
 
 

@@ -21,7 +21,7 @@ from tickloom.operators import history, instruments, lateness, marts, reconcile
 from tickloom.sources import instruments as instrument_source
 from tickloom.sources import trades as trade_source
 from tickloom.sources.candles import decode_candle_pages
-from tickloom.sources.landed import read_landed
+from tickloom.sources.landed import read_landed, spread
 
 UTC = _dt.timezone.utc
 
@@ -43,6 +43,25 @@ class Landed:
         self.root = root
         self.width_s = width_s
         self.grace_s = grace_s
+        self._workspace = None
+
+    @property
+    def workspace(self) -> str:
+        """This job's folder under the shared checkpoint root, created on first use."""
+        if self._workspace is None:
+            self._workspace = session.new_workspace(self.spark, "job")
+        return self._workspace
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table once and read it back.
+
+        Used for tables that several branches of a job read (decoded trades,
+        clean candles): the JSON is parsed once, the lineage is cut, and a lost
+        executor costs a re-read instead of a re-parse.
+        """
+        path = f"{self.workspace}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
@@ -50,11 +69,11 @@ class Landed:
     # ---- trade stream -------------------------------------------------------------------------
     @cached_property
     def messages(self) -> DataFrame:
-        return self.table("trade_messages")
+        return spread(self.table("trade_messages"))
 
     @cached_property
     def trades(self) -> DataFrame:
-        return trade_source.decode_trades(self.messages)
+        return self.materialize(trade_source.decode_trades(self.messages), "trades")
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -87,7 +106,7 @@ class Landed:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return candle_ops.dedupe_candles(self.pages)
+        return self.materialize(candle_ops.dedupe_candles(self.pages), "clean_candles")
 
     @cached_property
     def raw(self) -> DataFrame:

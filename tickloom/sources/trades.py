@@ -72,35 +72,50 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return _typed(with_payload(messages))
 
 
+def _distinct_with(flags: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """One row per distinct ``keys`` tuple with ``flag`` kept as an aggregate.
+
+    Copies of a message are identical, so grouping by every kept column
+    de-duplicates them with a hash aggregation (map-side combined).  Keeping
+    the flag as an aggregate result also stops the optimizer from pushing the
+    filter on it below the projection, which would re-parse the JSON body once
+    per referenced field.
+    """
+    return flags.groupBy(*keys).agg(F.max(flag).alias(flag))
+
+
 def decode_trades(messages: DataFrame) -> DataFrame:
     """Valid trades, one row per distinct message.
 
     Decoding runs map-side on every landed row; only the small decoded rows are
-    shuffled to drop messages landed twice (the key is unique, so the shuffle
-    cannot be skewed).
+    shuffled to drop messages landed twice (the key is the message id, so the
+    shuffle cannot be skewed).
     """
-    return (classify_messages(messages)
-            .where("valid")
-            .select(*TRADE_COLUMNS)
-            .dropDuplicates(MESSAGE_ID))
+    flags = classify_messages(messages).select(*TRADE_COLUMNS, "valid")
+    return _distinct_with(flags, TRADE_COLUMNS, "valid").where("valid").select(*TRADE_COLUMNS)
+
+
+def message_validity(messages: DataFrame) -> DataFrame:
+    """(kafka_partition, kafka_offset, valid) per distinct message."""
+    flags = classify_messages(messages).select(*MESSAGE_ID, "valid")
+    return _distinct_with(flags, MESSAGE_ID, "valid")
 
 
 def malformed_trades(messages: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct message that is not a valid trade, body unchanged."""
-    return (classify_messages(messages)
-            .where(~F.col("valid"))
-            .select("kafka_partition", "kafka_offset", "msg_key", "body", "arrived_at")
-            .dropDuplicates(MESSAGE_ID))
+    cols = ["kafka_partition", "kafka_offset", "msg_key", "body", "arrived_at"]
+    flags = classify_messages(messages).select(*cols, "valid")
+    return _distinct_with(flags, cols, "valid").where(~F.col("valid")).select(*cols)
 
 
 def route_envelopes(messages: DataFrame) -> DataFrame:
     """Frames whose body is an object with a ``data`` object, keyed by ``data.s`` when it is a string."""
-    parsed = F.try_parse_json("body")
-    staged = messages.select("kafka_partition", "kafka_offset", "body", parsed.alias("_v"))
+    staged = messages.select("kafka_partition", "kafka_offset", "body", F.try_parse_json("body").alias("_v"))
     data = F.variant_get(F.col("_v"), "$.data", "variant")
-    is_object = F.schema_of_variant(data).startswith("OBJECT<")
-    route_key = F.when(F.schema_of_variant(F.variant_get(F.col("_v"), "$.data.s", "variant")) == "STRING",
-                       F.variant_get(F.col("_v"), "$.data.s", "string"))
-    return (staged.where(F.schema_of_variant(F.col("_v")).startswith("OBJECT<") & F.coalesce(is_object, F.lit(False)))
-            .select("kafka_partition", "kafka_offset", route_key.alias("route_key"), "body")
-            .dropDuplicates(MESSAGE_ID))
+    is_object = F.coalesce(F.schema_of_variant(data).startswith("OBJECT<"), F.lit(False))
+    s = F.variant_get(F.col("_v"), "$.data.s", "variant")
+    route_key = F.when(F.schema_of_variant(s) == "STRING", F.variant_get(F.col("_v"), "$.data.s", "string"))
+    keyed = staged.select("kafka_partition", "kafka_offset", route_key.alias("route_key"), "body",
+                          is_object.alias("keep"))
+    cols = ["kafka_partition", "kafka_offset", "route_key", "body"]
+    return _distinct_with(keyed, cols, "keep").where("keep").select(*cols)
