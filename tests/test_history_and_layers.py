@@ -150,4 +150,4 @@ def test_bronze_layer_round_trip_and_pruning(spark):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         pruned.explain("formatted")
-    assert "PartitionFilters: [isnotnull(dt" in out.getvalue()
+    assert "PartitionFilters: [dt" in out.getvalue() and "ReadSchema: struct<minute" in out.getvalue()
