@@ -1,12 +1,14 @@
 """Candle cleaning, typing and completeness accounting.
 
 Clean candles are the newest fetch of each symbol-day, clipped to that UTC
-day, one row per (symbol, minute) with the earliest (page, pos) winning.  The
-pages are shuffled once by (symbol, dt); every later step (newest fetch,
-explode, clip, de-duplication) then runs inside those partitions because a
-hash partitioning on (symbol, dt) also clusters (symbol, dt, open_time).  A
-symbol-day holds at most 1440 candles per fetch, so no group can grow with
-the data.
+day, one row per (symbol, minute) with the earliest (page, pos) winning.
+Landed copies of a page are dropped first by a hash aggregate on the page key,
+whose map-side partial step collapses copies inside each task, so a page
+landed many times cannot pile up in one task.  The distinct pages are then
+shuffled once by (symbol, dt); every later step (newest fetch, explode, clip,
+de-duplication) runs inside those partitions because a hash partitioning on
+(symbol, dt) also clusters (symbol, dt, open_time).  A symbol-day holds at
+most 1440 candles per fetch, so no group can grow with the data.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ RAW_COLUMNS = ["symbol", "minute", "dt", "trades"] + MEASURES
 
 MINUTES_PER_DAY = 1440
 
+# Landed rows equal in these columns are copies of one page.
+PAGE_KEY = ["symbol", "dt", "fetched_at", "page"]
+
 
 def in_day(minute="minute", dt="dt"):
     """minute lies within [dt 00:00, next day 00:00) UTC."""
@@ -40,7 +45,8 @@ def clip_to_day(candles: DataFrame) -> DataFrame:
 def dedupe_candles(pages: DataFrame) -> DataFrame:
     """Clean candles from landed pages (see module doc)."""
     by_day = Window.partitionBy("symbol", "dt")
-    newest = (pages.repartition("symbol", "dt")
+    distinct_pages = pages.dropDuplicates(PAGE_KEY)
+    newest = (distinct_pages.repartition("symbol", "dt")
               .withColumn("_newest", F.max("fetched_at").over(by_day))
               .where(F.col("fetched_at") == F.col("_newest"))
               .drop("_newest"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.broadcasts import broadcast_if_small
+
 # A heartbeat body reads "<unix seconds> <counter>": seconds may be fractional,
 # the counter is an integer.
 SECONDS_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -32,10 +34,10 @@ def heartbeat_health(readings: DataFrame, policy: DataFrame) -> DataFrame:
     Readings landed twice count once; services without a policy are ignored.
     The previous counter is that of the immediately preceding reading of the
     same host and service, NULL when that one was unreadable.  The policy
-    table holds one row per service, so it is broadcast.
+    table holds one row per service; it is broadcast when its count is small.
     """
     unique = readings.dropDuplicates(READING_KEY)
-    j = unique.join(F.broadcast(policy), "service", "inner")
+    j = unique.join(broadcast_if_small(policy), "service", "inner")
     parsed = parse_heartbeat(j)
     prev = F.lag("counter").over(Window.partitionBy("host", "service").orderBy("checked_at"))
     parsed = parsed.withColumn("_prev", prev)

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.broadcasts import hint_small
+
 CHECK_COLUMNS = ["status", "tick_size", "step_size", "min_notional", "spot_trading_allowed",
                  "margin_trading_allowed"]
 CARRIED_COLUMNS = ["base_asset", "quote_asset", "min_qty", "max_qty"]
@@ -42,8 +44,8 @@ def scd2_history(snapshots: DataFrame, key: str = "symbol", check_cols: list[str
     # Global ordinal of each snapshot date: one row per date, so it is tiny.
     dates = snapshots.select("snapshot_date").distinct()
     ordinal = dates.select("snapshot_date", F.row_number().over(Window.orderBy("snapshot_date")).alias("idx"))
-    last_idx = ordinal.agg(F.max("idx")).scalar()
-    rows = snapshots.join(F.broadcast(ordinal), "snapshot_date")
+    last_idx = ordinal.count()
+    rows = snapshots.join(hint_small(ordinal, last_idx), "snapshot_date")
     by_key = Window.partitionBy(key).orderBy("idx")
     prev = rows.select(key, "idx", "snapshot_date", *check_cols, *carried_cols,
                        F.lag("idx").over(by_key).alias("_prev_idx"),
@@ -57,12 +59,10 @@ def scd2_history(snapshots: DataFrame, key: str = "symbol", check_cols: list[str
     flagged = flagged.withColumn("_absent_after", gap_after & (F.col("idx") < last_idx))
     flagged = flagged.withColumn("_version", F.sum(F.col("_opens").cast("int")).over(
         by_key.rowsBetween(Window.unboundedPreceding, 0)))
-    absent_date = F.when(F.col("_absent_after"), F.date_add("snapshot_date", 0))
     # Close date by absence: the snapshot date with ordinal idx + 1.
     next_dates = ordinal.select(F.col("idx").alias("_absent_idx"), F.col("snapshot_date").alias("_absent_date"))
     flagged = flagged.withColumn("_absent_idx", F.when(F.col("_absent_after"), F.col("idx") + 1))
-    flagged = flagged.join(F.broadcast(next_dates), "_absent_idx", "left")
-    del absent_date
+    flagged = flagged.join(hint_small(next_dates, last_idx), "_absent_idx", "left")
     versions = flagged.groupBy(key, "_version").agg(
         F.min("snapshot_date").alias("_from"),
         F.max_by("_absent_date", "idx").alias("_closed_by_absence"),
