@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import MICROS_PER_DAY, MICROS_PER_SECOND, arrival_key, floor_time
+from tickloom.functions.columns import (MICROS_PER_DAY, MICROS_PER_SECOND, arrival_key, arrival_time_of_key,
+                                       floor_time)
 from tickloom.operators.bars import with_order
 
 LATE_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "minute", "trade_id", "price", "qty",
@@ -31,20 +32,26 @@ _BEFORE_ALL = -1
 
 
 def closing_keys(ordered: DataFrame, width_s: int = 60, grace_s: int = 5,
-                 prior_watermark=None) -> DataFrame:
+                 prior_watermark=None, with_event: bool = False) -> DataFrame:
     """Per window start w: ``close_key`` = min arrival key of the trades that close window w or later.
 
     ``prior_watermark`` (a timestamp) marks windows already closed before the
     first trade of ``ordered``, as in a micro-batch that continues a stream.
+    With ``with_event`` the result also has ``close_event_ts``, the event time
+    of the trade holding ``close_key``: the watermark at the moment the window
+    closed, carried through the same suffix minimum with ``min_by``.
     """
     lag = (width_s + grace_s) * MICROS_PER_SECOND
     width = width_s * MICROS_PER_SECOND
     closes = F.unix_micros("event_ts") - F.lit(lag)
     closes_start = closes - F.pmod(closes, F.lit(width))
+    no_event = F.lit(None).cast("timestamp")
     pairs = ordered.select(F.explode(F.array(
-        F.struct(F.unix_micros("minute").alias("w"), F.lit(None).cast("decimal(38,0)").alias("k")),
-        F.struct(closes_start.alias("w"), F.col("akey").alias("k")))).alias("p"))
-    per_window = pairs.groupBy(F.col("p.w").alias("w")).agg(F.min("p.k").alias("k"))
+        F.struct(F.unix_micros("minute").alias("w"), F.lit(None).cast("decimal(38,0)").alias("k"),
+                 no_event.alias("e")),
+        F.struct(closes_start.alias("w"), F.col("akey").alias("k"), F.col("event_ts").alias("e")))).alias("p"))
+    per_window = pairs.groupBy(F.col("p.w").alias("w")).agg(F.min("p.k").alias("k"),
+                                                            F.min_by("p.e", "p.k").alias("e"))
     if prior_watermark is not None:
         spark = ordered.sparkSession
         wm_us = int(prior_watermark.timestamp() * MICROS_PER_SECOND) if hasattr(prior_watermark, "timestamp") \
@@ -53,24 +60,30 @@ def closing_keys(ordered: DataFrame, width_s: int = 60, grace_s: int = 5,
         c -= c % width
         per_window = per_window.unionByName(
             spark.createDataFrame([(c,)], "w bigint").select(
-                "w", F.lit(_BEFORE_ALL).cast("decimal(38,0)").alias("k")))
-        per_window = per_window.groupBy("w").agg(F.min("k").alias("k"))
+                "w", F.lit(_BEFORE_ALL).cast("decimal(38,0)").alias("k"), no_event.alias("e")))
+        per_window = per_window.groupBy("w").agg(F.min("k").alias("k"), F.min_by("e", "k").alias("e"))
     day = F.floor(F.col("w") / F.lit(MICROS_PER_DAY))
     per_window = per_window.withColumn("d", day)
     within = Window.partitionBy("d").orderBy(F.col("w").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    per_day = per_window.groupBy("d").agg(F.min("k").alias("dk"))
+    per_day = per_window.groupBy("d").agg(F.min("k").alias("dk"), F.min_by("e", "k").alias("de"))
     later_days = Window.orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select("d", F.min("dk").over(later_days).alias("later"))
-    return (per_window.withColumn("inday", F.min("k").over(within))
+    per_day = per_day.select("d", F.min("dk").over(later_days).alias("later"),
+                             F.min_by("de", "dk").over(later_days).alias("later_e"))
+    out = [F.timestamp_micros("w").alias("minute"), F.least("inday", "later").alias("close_key")]
+    if with_event:
+        from_day = F.col("later").isNotNull() & (F.col("inday").isNull() | (F.col("later") < F.col("inday")))
+        out.append(F.when(from_day, F.col("later_e")).otherwise(F.col("inday_e")).alias("close_event_ts"))
+    return (per_window.select("w", "d", F.min("k").over(within).alias("inday"),
+                              F.min_by("e", "k").over(within).alias("inday_e"))
             .join(per_day, "d")
-            .select(F.timestamp_micros("w").alias("minute"),
-                    F.least("inday", "later").alias("close_key")))
+            .select(*out))
 
 
-def flag_late(trades: DataFrame, width_s: int = 60, grace_s: int = 5, prior_watermark=None) -> DataFrame:
-    """Trades with ``akey``, ``minute``, ``close_key`` and ``late``."""
+def flag_late(trades: DataFrame, width_s: int = 60, grace_s: int = 5, prior_watermark=None,
+              with_event: bool = False) -> DataFrame:
+    """Trades with ``akey``, ``minute``, ``close_key`` and ``late`` (and ``close_event_ts`` with ``with_event``)."""
     ordered = with_order(trades, width_s)
-    keys = closing_keys(ordered, width_s, grace_s, prior_watermark)
+    keys = closing_keys(ordered, width_s, grace_s, prior_watermark, with_event)
     j = ordered.join(keys, "minute", "left")
     return j.withColumn("late", F.coalesce(F.col("close_key") <= F.col("akey"), F.lit(False)))
 
@@ -83,6 +96,32 @@ def late_rows(flagged: DataFrame) -> DataFrame:
         F.unix_millis("event_ts").alias("event_time_ms"), lateness.alias("lateness_s"))
 
 
+def late_by_window(flagged: DataFrame, width_s: int = 60) -> DataFrame:
+    """Late trades per symbol and window with the watermark that closed the window.
+
+    ``flagged`` comes from ``flag_late(..., with_event=True)``.  ``closed_at``
+    is the arrival of the first trade that closed the window and
+    ``closing_watermark`` its event time (the watermark from then on was at
+    least that); ``closed_past_end_s`` is how far past the window end the
+    watermark stood when it closed, the smallest grace period that would have
+    kept the window open at that moment.  One aggregate per (symbol, window)
+    with map-side combine; the closing columns depend on the window only.
+    """
+    lateness = (F.unix_micros("arrived_at") - F.unix_micros("event_ts")) / F.lit(float(MICROS_PER_SECOND))
+    window_end_us = F.unix_micros("minute") + F.lit(width_s * MICROS_PER_SECOND)
+    past_end = (F.unix_micros("closing_watermark") - window_end_us) / F.lit(float(MICROS_PER_SECOND))
+    per = (flagged.where("late")
+           .groupBy("symbol", "minute", arrival_time_of_key("close_key").alias("closed_at"),
+                    F.col("close_event_ts").alias("closing_watermark"))
+           .agg(F.count(F.lit(1)).alias("late_trades"),
+                F.min("arrived_at").alias("first_late_arrival"),
+                F.max("arrived_at").alias("last_late_arrival"),
+                F.max(lateness).alias("max_lateness_s")))
+    return per.select("symbol", "minute", "late_trades", "closed_at", "closing_watermark",
+                      past_end.alias("closed_past_end_s"), "first_late_arrival", "last_late_arrival",
+                      "max_lateness_s")
+
+
 def label_late(trades: DataFrame, width_s: int = 60, grace_s: int = 5) -> DataFrame:
     """Late trades of a trade log in arrival order (all symbols share one watermark)."""
     return late_rows(flag_late(trades, width_s, grace_s))
@@ -95,5 +134,5 @@ def closed_bars_filter(trades: DataFrame, width_s: int = 60, grace_s: int = 5):
     return end <= F.unix_micros(final)
 
 
-__all__ = ["label_late", "flag_late", "late_rows", "closing_keys", "closed_bars_filter", "arrival_key",
+__all__ = ["label_late", "flag_late", "late_rows", "late_by_window", "closing_keys", "closed_bars_filter", "arrival_key",
            "floor_time"]

@@ -148,3 +148,34 @@ def violations_row(name: str, violations: DataFrame, name_col: str = "test_name"
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def symbol_day_quality(summary: DataFrame, candles: DataFrame, raw: DataFrame,
+                       predicates: dict[str, Column]) -> DataFrame:
+    """Per summarised symbol-day: missing minutes, repeated minutes and candles breaking an invariant.
+
+    ``candles`` are the day-clipped candles of the distinct landed pages;
+    repeated minutes are the minutes that occur more than once within the
+    newest fetch of the day (the fetch the clean candles come from).  Broken
+    candles are raw candles violating at least one of ``predicates``.  Each
+    part is an aggregate per (symbol, dt) with map-side combine, so a hot
+    symbol-day costs one partial row per task; the parts are joined to the
+    summary's cells on (symbol, dt).
+    """
+    newest = candles.groupBy("symbol", "dt").agg(F.max("fetched_at").alias("fetched_at"))
+    repeated = (candles.join(newest, ["symbol", "dt", "fetched_at"], "left_semi")
+                .groupBy("symbol", "dt", "minute").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1)
+                .groupBy("symbol", "dt").agg(F.count(F.lit(1)).alias("repeated_minutes")))
+    holds = reduce(lambda a, b: a & b, [F.coalesce(p, F.lit(True)) for p in predicates.values()])
+    broken = raw.where(~holds).groupBy("symbol", "dt").agg(F.count(F.lit(1)).alias("broken_candles"))
+    cells = (summary.select("symbol", "dt", "rows", "expected",
+                            F.greatest(F.col("expected") - F.col("rows"), F.lit(0)).cast("bigint")
+                            .alias("missing_minutes"))
+             .join(repeated, ["symbol", "dt"], "left")
+             .join(broken, ["symbol", "dt"], "left"))
+    rep = F.coalesce(F.col("repeated_minutes"), F.lit(0)).cast("bigint")
+    brk = F.coalesce(F.col("broken_candles"), F.lit(0)).cast("bigint")
+    return cells.select("symbol", "dt", "rows", "expected", "missing_minutes",
+                        rep.alias("repeated_minutes"), brk.alias("broken_candles"),
+                        ((F.col("missing_minutes") == 0) & (rep == 0) & (brk == 0)).alias("passed"))

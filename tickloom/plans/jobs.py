@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.operators import bars as bar_ops
 from tickloom.operators import candles as candle_ops
 from tickloom.operators import health, history, instruments, marts, quality, reconcile, stream_stats
+from tickloom.operators import lateness
 from tickloom.operators.lateness import closing_keys
 from tickloom.plans.landed import AS_OF, FIRST_DATE, LOADED_AT, Landed
 from tickloom.sources import trades as trade_source
@@ -81,6 +82,13 @@ def stream_counters(spark: SparkSession, root: str) -> DataFrame:
     return stream_stats.stream_counters(distinct, w.flagged, w.stream_bars)
 
 
+def late_trades_by_window(spark: SparkSession, root: str) -> DataFrame:
+    """Late trades per symbol-minute with the watermark that closed the window, to size the grace period."""
+    w = Landed(spark, root)
+    flagged = lateness.flag_late(w.trades, w.width_s, w.grace_s, with_event=True)
+    return lateness.late_by_window(flagged, w.width_s)
+
+
 def bar_emit_latency(spark: SparkSession, root: str) -> DataFrame:
     """For each emitted bar: when the trade that closed its window arrived, and the delay after the minute."""
     w = Landed(spark, root)
@@ -117,6 +125,13 @@ def summarise_days(spark: SparkSession, root: str) -> DataFrame:
     return Landed(spark, root).summary()
 
 
+def symbol_day_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per active symbol and day: missing minutes, minutes repeated in the newest fetch and broken candles."""
+    w = Landed(spark, root)
+    clipped = candle_ops.clip_to_day(w.decoded_candles)
+    return quality.symbol_day_quality(w.summary(), clipped, w.raw, quality.candle_predicates())
+
+
 def completeness_gate(spark: SparkSession, root: str) -> DataFrame:
     """Pass or fail each date of the run window at 99 % of expected minutes."""
     return candle_ops.completeness_gate(Landed(spark, root).summary())
