@@ -32,7 +32,7 @@ _BEFORE_ALL = -1
 
 
 def closing_keys(ordered: DataFrame, width_s: int = 60, grace_s: int = 5,
-                 prior_watermark=None, with_event: bool = False) -> DataFrame:
+                 prior_watermark=None, with_event: bool = False, keep=None) -> DataFrame:
     """Per window start w: ``close_key`` = min arrival key of the trades that close window w or later.
 
     ``prior_watermark`` (a timestamp) marks windows already closed before the
@@ -40,6 +40,11 @@ def closing_keys(ordered: DataFrame, width_s: int = 60, grace_s: int = 5,
     With ``with_event`` the result also has ``close_event_ts``, the event time
     of the trade holding ``close_key``: the watermark at the moment the window
     closed, carried through the same suffix minimum with ``min_by``.
+
+    ``keep(df, name)``, when given, stores the per-window minima (a table
+    bounded by the time span) and returns them read back; the in-day and
+    per-day branches then read that table instead of aggregating the trades
+    twice.  Batch jobs pass a function writing under their checkpoint folder.
     """
     lag = (width_s + grace_s) * MICROS_PER_SECOND
     width = width_s * MICROS_PER_SECOND
@@ -64,6 +69,8 @@ def closing_keys(ordered: DataFrame, width_s: int = 60, grace_s: int = 5,
         per_window = per_window.groupBy("w").agg(F.min("k").alias("k"), F.min_by("e", "k").alias("e"))
     day = F.floor(F.col("w") / F.lit(MICROS_PER_DAY))
     per_window = per_window.withColumn("d", day)
+    if keep is not None:
+        per_window = keep(per_window, "window_minima")
     within = Window.partitionBy("d").orderBy(F.col("w").desc()).rowsBetween(Window.unboundedPreceding, 0)
     per_day = per_window.groupBy("d").agg(F.min("k").alias("dk"), F.min_by("e", "k").alias("de"))
     later_days = Window.orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,10 +87,10 @@ def closing_keys(ordered: DataFrame, width_s: int = 60, grace_s: int = 5,
 
 
 def flag_late(trades: DataFrame, width_s: int = 60, grace_s: int = 5, prior_watermark=None,
-              with_event: bool = False) -> DataFrame:
+              with_event: bool = False, keep=None) -> DataFrame:
     """Trades with ``akey``, ``minute``, ``close_key`` and ``late`` (and ``close_event_ts`` with ``with_event``)."""
     ordered = with_order(trades, width_s)
-    keys = closing_keys(ordered, width_s, grace_s, prior_watermark, with_event)
+    keys = closing_keys(ordered, width_s, grace_s, prior_watermark, with_event, keep)
     j = ordered.join(keys, "minute", "left")
     return j.withColumn("late", F.coalesce(F.col("close_key") <= F.col("akey"), F.lit(False)))
 

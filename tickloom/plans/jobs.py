@@ -85,14 +85,14 @@ def stream_counters(spark: SparkSession, root: str) -> DataFrame:
 def late_trades_by_window(spark: SparkSession, root: str) -> DataFrame:
     """Late trades per symbol-minute with the watermark that closed the window, to size the grace period."""
     w = Landed(spark, root)
-    flagged = lateness.flag_late(w.trades, w.width_s, w.grace_s, with_event=True)
+    flagged = lateness.flag_late(w.trades, w.width_s, w.grace_s, with_event=True, keep=w.materialize)
     return lateness.late_by_window(flagged, w.width_s)
 
 
 def bar_emit_latency(spark: SparkSession, root: str) -> DataFrame:
     """For each emitted bar: when the trade that closed its window arrived, and the delay after the minute."""
     w = Landed(spark, root)
-    keys = closing_keys(bar_ops.with_order(w.trades, w.width_s), w.width_s, w.grace_s)
+    keys = closing_keys(bar_ops.with_order(w.trades, w.width_s), w.width_s, w.grace_s, keep=w.materialize)
     return stream_stats.bar_emit_latency(keys, w.stream_bars, w.width_s)
 
 

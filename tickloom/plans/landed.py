@@ -44,6 +44,7 @@ class Landed:
         self.width_s = width_s
         self.grace_s = grace_s
         self._workspace = None
+        self._written = 0
 
     @property
     def workspace(self) -> str:
@@ -57,9 +58,12 @@ class Landed:
 
         Used for tables that several branches of a job read (decoded trades,
         clean candles): the JSON is parsed once, the lineage is cut, and a lost
-        executor costs a re-read instead of a re-parse.
+        executor costs a re-read instead of a re-parse.  Every call writes a
+        new folder, so a table that an earlier plan still reads is never
+        overwritten.
         """
-        path = f"{self.workspace}/{name}"
+        self._written += 1
+        path = f"{self.workspace}/{name}-{self._written}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -78,7 +82,7 @@ class Landed:
     @cached_property
     def flagged(self) -> DataFrame:
         """Valid trades with ``akey``, ``minute``, ``close_key`` and ``late``."""
-        return lateness.flag_late(self.trades, self.width_s, self.grace_s)
+        return lateness.flag_late(self.trades, self.width_s, self.grace_s, keep=self.materialize)
 
     @cached_property
     def late(self) -> DataFrame:
