@@ -64,8 +64,8 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
 
 
-def _matrix(batch: pa.Table) -> np.ndarray:
-    flat = batch.column("vector").combine_chunks()
+def _matrix(batch: pa.Table, column: str) -> np.ndarray:
+    flat = batch.column(column).combine_chunks()
     flat = flat.chunk(0) if isinstance(flat, pa.ChunkedArray) else flat
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, -1)
 
@@ -92,7 +92,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     blocks, chunks = max(1, -(-count // block_rows)), max(1, -(-asked // query_rows))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     draw = F.xxhash64("id", "row_id")
-    index = rows.select("row_id", "id", "vector", F.size("vector").alias("width"), F.pmod(draw, F.lit(blocks)).cast("int").alias("block"),
+    # Names of their own: both sides of the search come from one table.
+    index = rows.select(F.col("id").alias("vec_id"), F.col("vector").alias("place"), F.size("vector").alias("width"), F.pmod(draw, F.lit(blocks)).cast("int").alias("block"),
                         every(chunks).alias("chunk"))
     queries = rows.where("is_query").select("row_id", "id", "vector", F.size("vector").alias("width"), every(blocks).alias("block"),
                                             F.pmod(draw, F.lit(chunks)).cast("int").alias("chunk"))
@@ -100,8 +101,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
         if left.num_rows and right.num_rows:
-            ids, places = right.column("id").to_numpy(), CollisionIndex(_matrix(right), PROJECTIONS)
-            for row, own, query in zip(left.column("row_id").to_numpy(), left.column("id").to_numpy(), _matrix(left), strict=True):
+            ids, places = right.column("vec_id").to_numpy(), CollisionIndex(_matrix(right, "place"), PROJECTIONS)
+            for row, own, query in zip(left.column("row_id").to_numpy(), left.column("id").to_numpy(), _matrix(left, "vector"), strict=True):
                 found = places.candidates(query, k + extra)
                 found = found[ids[found] != own]
                 distance = np.sqrt(((places.vectors[found] - query) ** 2).sum(axis=1))

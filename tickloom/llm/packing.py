@@ -40,23 +40,30 @@ def balanced(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int
     room, out = [capacity] * count, []
     by_cost = [(0.0, s) for s in range(count)]
     by_room: list[tuple[int, int, float]] = []  # sequences that an earlier, longer piece didn't fit
-    for item in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-        start, left = 0, lengths[item]
-        while left:
-            while by_room and -by_room[0][0] >= left:
-                _, s, cost = heapq.heappop(by_room)
-                heapq.heappush(by_cost, (cost, s))
-            while by_cost and room[by_cost[0][1]] < left:
-                cost, s = heapq.heappop(by_cost)
-                if room[s]:
-                    heapq.heappush(by_room, (-room[s], s, cost))
-            cost, s = heapq.heappop(by_cost) if by_cost else heapq.heappop(by_room)[:0:-1]
-            part = min(left, room[s])
-            out.append((item, start, part, s, capacity - room[s]))
-            room[s] -= part
-            start, left = start + part, left - part
-            if room[s]:
-                heapq.heappush(by_cost, (cost + attention_cost(part, capacity), s))
+    # What is left of a cut piece queues up again, so that lengths only fall and
+    # a sequence set aside for lack of room returns at most once.
+    queue = [(-length, item, 0) for item, length in enumerate(lengths) if length]
+    heapq.heapify(queue)
+    while queue:
+        left, item, start = heapq.heappop(queue)
+        left = -left
+        while by_room and -by_room[0][0] >= left:
+            _, s, cost = heapq.heappop(by_room)
+            heapq.heappush(by_cost, (cost, s))
+        while by_cost and room[by_cost[0][1]] < left:
+            cost, s = heapq.heappop(by_cost)
+            heapq.heappush(by_room, (-room[s], s, cost))
+        if by_cost:
+            cost, s = heapq.heappop(by_cost)
+        else:
+            _, s, cost = heapq.heappop(by_room)
+        part = min(left, room[s])
+        out.append((item, start, part, s, capacity - room[s]))
+        room[s] -= part
+        if room[s]:
+            heapq.heappush(by_cost, (cost + attention_cost(part, capacity), s))
+        if part < left:
+            heapq.heappush(queue, (part - left, item, start + part))
     return out
 
 

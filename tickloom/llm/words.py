@@ -84,11 +84,11 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np
         at = int(starts[lo])
         hi = int(np.searchsorted(ends, at + STRETCH, "right"))
         if hi <= lo:  # one run longer than a stretch
-            value = U64(0)
+            value = np.zeros(1, U64)
             for k in range(at, int(ends[lo]), STRETCH):
                 part = values.take(data[k:min(k + STRETCH, int(ends[lo]))], mode="clip")
-                value = mixed(np.array([value + (part * POWER[:len(part)]).sum(dtype=U64)], U64))[0]
-            out[lo] = value
+                value = mixed(value + (part * POWER[:len(part)]).sum(dtype=U64))
+            out[lo] = value[0]
             lo += 1
             continue
         part = values.take(data[at:int(ends[hi - 1])], mode="clip")
