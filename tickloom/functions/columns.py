@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -15,9 +16,9 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # into one DECIMAL(38,0) so that min_by/max_by and min keep a fixed-width
 # aggregation buffer (hash aggregation with map-side combine) instead of the
 # sort-based path a struct key would force.  Layout:
-#   arrived_at micros (< 10^16) | partition (< 10^3) | offset (< 10^19)
+#   arrived_at micros (< 10^16) | partition (< 10^7) | offset (< 10^15)
 _KEY = T.DecimalType(38, 0)
-_PARTITION_SPAN = 10 ** 19
+_PARTITION_SPAN = 10 ** 15
 _TIME_SPAN = 10 ** 22
 
 
@@ -31,7 +32,8 @@ def arrival_key(arrived_at: Column | str = "arrived_at",
     key = (at.cast(_KEY) * F.lit(Decimal(_TIME_SPAN)).cast(_KEY)
            + part.cast(_KEY) * F.lit(Decimal(_PARTITION_SPAN)).cast(_KEY)
            + off.cast(_KEY))
-    in_range = ((at >= 0) & (at < F.lit(10 ** 16)) & (part >= 0) & (part < 1000) & (off >= 0))
+    in_range = ((at >= 0) & (at < F.lit(10 ** 16)) & (part >= 0) & (part < 10 ** 7)
+                & (off >= 0) & (off < 10 ** 15))
     return F.when(in_range, key).otherwise(
         F.raise_error(F.lit("arrival key out of range: arrived_at, partition or offset")).cast(_KEY))
 
@@ -71,8 +73,15 @@ def narrow(c: Column | str, precision: int, scale: int = 12) -> Column:
 
 
 def exact_difference(a: Column | str, b: Column | str) -> Column:
-    """a - b of two DECIMAL(38,12) values without losing the 12th fractional digit."""
-    return (narrow(a, 28) - narrow(b, 28)).cast(T.DecimalType(38, 12))
+    """a - b of two DECIMAL(38,12) values, exact to the 12th fractional digit below 10^16 and to the 6th beyond."""
+    wide = (F.abs(_col(a)) >= 10 ** 16) | (F.abs(_col(b)) >= 10 ** 16)
+    return F.when(wide, (_col(a) - _col(b)).cast(T.DecimalType(38, 12))).otherwise(
+        (narrow(a, 28) - narrow(b, 28)).cast(T.DecimalType(38, 12)))
+
+
+def utc_instant(at: _dt.datetime) -> Column:
+    """A timestamp constant; a datetime without a zone is UTC, whatever zone this process runs in."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=_dt.timezone.utc)).cast("timestamp")
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import utc_instant
+
 from tickloom.operators.broadcasts import hint_small
 
 CHECK_COLUMNS = ["status", "tick_size", "step_size", "min_notional", "spot_trading_allowed",
@@ -80,7 +82,7 @@ def scd2_apply(history: DataFrame, snapshot: DataFrame, at: _dt.datetime, key: s
     check_cols = check_cols or CHECK_COLUMNS
     carried_cols = CARRIED_COLUMNS if carried_cols is None else carried_cols
     cols = check_cols + carried_cols
-    at_lit = F.lit(at).cast("timestamp")
+    at_lit = utc_instant(at)
     closed = history.where(F.col("valid_to").isNotNull())
     open_ = history.where(F.col("valid_to").isNull())
     snap = snapshot.select(key, *[F.col(c).alias(f"_s_{c}") for c in cols]).withColumn("_in_snap", F.lit(True))
@@ -106,6 +108,6 @@ def backdate_versions(history: DataFrame, key: str = "symbol", epoch: _dt.dateti
     epoch = epoch or _dt.datetime(1970, 1, 1)
     first = F.min("valid_from").over(Window.partitionBy(key))
     return history.select(
-        *[F.when(F.col("valid_from") == first, F.lit(epoch).cast("timestamp")).otherwise(F.col("valid_from"))
+        *[F.when(F.col("valid_from") == first, utc_instant(epoch)).otherwise(F.col("valid_from"))
           .alias("valid_from") if c == "valid_from" else F.col(c) for c in history.columns],
         F.col("valid_to").isNull().alias("is_current"))

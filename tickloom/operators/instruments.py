@@ -43,13 +43,15 @@ def require_active(report: DataFrame) -> DataFrame:
     return report
 
 
-def mark_delisted(listings: DataFrame, pairs: DataFrame) -> DataFrame:
+def mark_delisted(listings: DataFrame, pairs: DataFrame, responses: DataFrame | None = None) -> DataFrame:
     """Daily snapshots: every snapshot date x universe symbol; an unlisted pair becomes DELISTED.
 
     The cells are generated per universe row from the (scalar) date bounds and
     trimmed to the dates that exist, so no join multiplies two tables.
+    ``responses`` names the snapshot dates; a date whose listing holds no pair
+    counts too.  Without it the dates are those of the listings.
     """
-    dates = listings.select("snapshot_date").distinct()
+    dates = (listings if responses is None else responses).select("snapshot_date").where("snapshot_date is not null").distinct()
     lo, hi = dates.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
     if lo is None:
         return listings.join(pairs, "symbol", "left_semi").select(*SNAPSHOT_COLUMNS)

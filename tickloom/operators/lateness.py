@@ -35,7 +35,7 @@ def closing_keys(ordered: DataFrame, width_s: int = 60, grace_s: int = 5,
                  prior_watermark=None, with_event: bool = False, keep=None) -> DataFrame:
     """Per window start w: ``close_key`` = min arrival key of the trades that close window w or later.
 
-    ``prior_watermark`` (a timestamp) marks windows already closed before the
+    ``prior_watermark`` (microseconds since the epoch) marks windows already closed before the
     first trade of ``ordered``, as in a micro-batch that continues a stream.
     With ``with_event`` the result also has ``close_event_ts``, the event time
     of the trade holding ``close_key``: the watermark at the moment the window
@@ -59,9 +59,7 @@ def closing_keys(ordered: DataFrame, width_s: int = 60, grace_s: int = 5,
                                                             F.min_by("p.e", "p.k").alias("e"))
     if prior_watermark is not None:
         spark = ordered.sparkSession
-        wm_us = int(prior_watermark.timestamp() * MICROS_PER_SECOND) if hasattr(prior_watermark, "timestamp") \
-            else int(prior_watermark)
-        c = wm_us - lag
+        c = prior_watermark - lag
         c -= c % width
         per_window = per_window.unionByName(
             spark.createDataFrame([(c,)], "w bigint").select(

@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import utc_instant
+
 from tickloom.functions.columns import (date_key, exact_difference, md5_text, minute_key, padded_name,
                                         ratio)
 from tickloom.schemas import MEASURES
@@ -117,7 +119,7 @@ def build_fact(raw: DataFrame, dim: DataFrame, loaded_at: _dt.datetime | None =
     cond = ((staged["symbol"] == d["_d_symbol"]) & (staged["minute"] >= d["valid_from"])
             & (d["valid_to"].isNull() | (staged["minute"] < d["valid_to"])))
     j = staged.join(d, cond, "inner")
-    stamp = F.col("loaded_at") if loaded_at is None else F.lit(loaded_at).cast("timestamp").alias("loaded_at")
+    stamp = F.col("loaded_at") if loaded_at is None else utc_instant(loaded_at).alias("loaded_at")
     return j.select(*[c for c in FACT_COLUMNS if c != "loaded_at"], stamp)
 
 

@@ -18,7 +18,8 @@ from tickloom.operators import candles as candle_ops
 from tickloom.operators import health, history, instruments, marts, quality, reconcile, stream_stats
 from tickloom.operators import lateness
 from tickloom.operators.lateness import closing_keys
-from tickloom.plans.landed import AS_OF, FIRST_DATE, LOADED_AT, Landed
+from tickloom.plans.landed import Landed
+from tickloom.plans.warehouse import publish_if_passed
 from tickloom.sources import trades as trade_source
 from tickloom.sources.candles import explode_pages, PAGE_ID
 
@@ -366,8 +367,9 @@ def check_one_current_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_table(spark: SparkSession, root: str) -> DataFrame:
-    """Violations per check of the raw candles."""
-    return quality.audit_table(Landed(spark, root).raw)
+    """Violations per check of the raw candles, which are published only if there are none."""
+    w = Landed(spark, root)
+    return publish_if_passed(w, w.raw, "raw_candles", quality.audit_table(w.raw))
 
 
 def warehouse_tests(w: Landed) -> DataFrame:
@@ -390,8 +392,12 @@ def warehouse_tests(w: Landed) -> DataFrame:
 
 
 def warehouse_test_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Every warehouse data test with its violation count."""
-    return warehouse_tests(Landed(spark, root))
+    """Every warehouse data test with its violation count; the fact is published only if all pass."""
+    w = Landed(spark, root)
+    # Staged once: most tests read one of these.
+    w.dim_symbol = w.materialize(w.dim_symbol, "dim_symbol")
+    w.fact = w.materialize(w.fact, "fact")
+    return publish_if_passed(w, w.fact, "fact_ohlcv_1m", warehouse_tests(w))
 
 
 # ---- health ----------------------------------------------------------------------------------------
@@ -409,4 +415,3 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
-_ = (AS_OF, FIRST_DATE, LOADED_AT)

@@ -139,7 +139,7 @@ class Landed:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return instruments.mark_delisted(self.listings, self.universe)
+        return instruments.mark_delisted(self.listings, self.universe, self.table("instrument_responses"))
 
     # ---- history and star schema ----------------------------------------------------------------
     @cached_property

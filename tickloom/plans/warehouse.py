@@ -31,13 +31,22 @@ def publish(df: DataFrame, path: str, checks: DataFrame, table: str, keys: list[
     failing = checks.where(~F.col("passed")).collect()
     if failing:
         raise PublicationBlocked(table, [r.asDict() for r in failing])
-    writer = df.write.mode("overwrite")
+    # The whole table is replaced, so dates that vanished from it don't stay.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if keys:
         writer = writer.partitionBy(*keys)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def publish_if_passed(w: Landed, df: DataFrame, table: str, checks: DataFrame) -> DataFrame:
+    """Publish ``df`` under the job's marts when all checks pass, write nothing otherwise; returns the report either way."""
+    report = w.materialize(checks, f"{table}_report")
+    if report.where(~F.col("passed")).isEmpty():
+        publish(df, f"{w.workspace}/marts/{table}", report, table)
+    return report
+
+
 def _report(named: list[tuple[str, DataFrame]]) -> DataFrame:
     return quality.union_all([quality.violations_row(n, v) for n, v in named])
 
@@ -149,7 +158,8 @@ def build_star(w: Landed, folder: str, raw: DataFrame | None = None) -> dict[str
         ("check_unique", quality.check_unique(ds, ["symbol_version_key"])),
         ("check_one_current_version", quality.check_one_current_version(ds))])
     out["dim_symbol"] = publish(ds, f"{folder}/dim_symbol", ds_checks, "dim_symbol")
-    fact = marts.build_fact(raw, out["dim_symbol"], LOADED_AT)
+    # Staged once: the checks and the publication read the same rows.
+    fact = w.materialize(marts.build_fact(raw, out["dim_symbol"], LOADED_AT), "fact")
     ids = ["symbol", "minute"]
     fact_checks = _report([
         ("check_not_null", quality.check_not_null(fact, ids, ["symbol_key", "symbol_version_key", "date_key",
@@ -176,19 +186,19 @@ def star_schema_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict per reconciled minute and coverage per day, each published after its checks."""
+    """Verdict per reconciled minute; verdicts and daily coverage are published if their checks pass.
+
+    A failing check keeps its table from being published and stays in the report beside it.
+    """
     w = Landed(spark, root)
-    folder = f"{w.workspace}/marts"
-    rec = w.reconciled
-    coverage = reconcile.stream_coverage(w.raw, w.stream_bars)
-    publish(coverage, f"{folder}/fct_stream_coverage", _report([
-        ("check_range", quality.check_range(coverage, "coverage_pct", 0, 100, ["dt", "symbol"]))]),
-        "fct_stream_coverage")
-    published = publish(rec, f"{folder}/fct_layer_reconciliation", _report([
+    rec = w.materialize(w.reconciled, "reconciled")
+    coverage = w.materialize(reconcile.stream_coverage(w.raw, w.stream_bars), "coverage")
+    publish_if_passed(w, coverage, "fct_stream_coverage", _report([
+        ("check_range", quality.check_range(coverage, "coverage_pct", 0, 100, ["dt", "symbol"]))]))
+    publish_if_passed(w, rec, "fct_layer_reconciliation", _report([
         ("check_accepted_values", quality.check_accepted_values(rec, "verdict", reconcile.VERDICTS,
-                                                                ["symbol", "minute"]))]),
-        "fct_layer_reconciliation")
-    return published.select("symbol", "minute", "batch_trades", "stream_trades", "volume_diff", "open_matches",
+                                                                ["symbol", "minute"]))]))
+    return rec.select("symbol", "minute", "batch_trades", "stream_trades", "volume_diff", "open_matches",
                             "close_matches", "verdict")
 
 

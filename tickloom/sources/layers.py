@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickloom.functions.columns import utc_instant
 from tickloom.schemas import CANDLE_LAYER
 
 
@@ -64,7 +65,7 @@ def replace_days(df: DataFrame, path: str, loaded_at: _dt.datetime, date_col: st
     """
     if df.isEmpty():
         return False
-    stamped = df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    stamped = df.withColumn("loaded_at", utc_instant(loaded_at))
     write_partitioned(stamped, path, [date_col])
     return True
 

@@ -24,6 +24,9 @@ MESSAGE_ID = ["kafka_partition", "kafka_offset"]
 TRADE_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "price", "qty", "event_ts",
                  "trade_id", "is_buyer_maker", "arrived_at"]
 
+# Trade times that a timestamp of the years 1 to 9999 can hold, in milliseconds.
+EARLIEST_MS, LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
+
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
@@ -49,11 +52,13 @@ def _typed(messages: DataFrame) -> DataFrame:
     qty_text = _field(p, "q", "string")
     price = price_text.try_cast(PRICE)
     qty = qty_text.try_cast(QTY)
+    event_ms = F.try_variant_get(p, "$.T", "bigint")
+    in_time = event_ms.between(EARLIEST_MS, LATEST_MS)
     valid = (
         (_json_type(p, "s") == "STRING") & (F.length(symbol) > 0)
         & (_json_type(p, "p") == "STRING") & price.isNotNull()
         & (_json_type(p, "q") == "STRING") & qty.isNotNull()
-        & _json_type(p, "T").isin(_INTEGER_TYPES)
+        & _json_type(p, "T").isin(_INTEGER_TYPES) & in_time
         & _json_type(p, "t").isin(_INTEGER_TYPES)
         & (_json_type(p, "m") == "BOOLEAN")
     )
@@ -61,7 +66,7 @@ def _typed(messages: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset", "msg_key", "body", "arrived_at",
         F.coalesce(valid, F.lit(False)).alias("valid"),
         symbol.alias("symbol"), price.alias("price"), qty.alias("qty"),
-        F.timestamp_millis(F.try_variant_get(p, "$.T", "bigint")).alias("event_ts"),
+        F.when(in_time, F.timestamp_millis(event_ms)).alias("event_ts"),
         F.try_variant_get(p, "$.t", "bigint").alias("trade_id"),
         F.try_variant_get(p, "$.m", "boolean").alias("is_buyer_maker"),
     )
@@ -104,8 +109,8 @@ def message_validity(messages: DataFrame) -> DataFrame:
 def malformed_trades(messages: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct message that is not a valid trade, body unchanged."""
     cols = ["kafka_partition", "kafka_offset", "msg_key", "body", "arrived_at"]
-    flags = classify_messages(messages).select(*cols, "valid")
-    return _distinct_with(flags, cols, "valid").where(~F.col("valid")).select(*cols)
+    # Message bodies are long and malformed ones few: only those are moved.
+    return classify_messages(messages).where(~F.col("valid")).select(*cols).distinct()
 
 
 def route_envelopes(messages: DataFrame) -> DataFrame:
