@@ -21,6 +21,7 @@ from tickloom.llm.tables import keep, with_row_number
 PROJECTIONS = 64
 THRESHOLD = 0.7
 WIDEN = 1.25
+WIDENINGS = 24
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
 
@@ -31,31 +32,29 @@ class CollisionIndex:
     def __init__(self, vectors: np.ndarray, projections: int, seed: int = 11):
         self.vectors = vectors
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
-        values = vectors @ self.lines
-        self.order = np.argsort(values, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(values, self.order, axis=0)
-        self.unit = max(float(np.median(values.std(axis=0))) / 32, 1e-300)
+        values = (vectors @ self.lines).T
+        self.order = np.argsort(values, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(values, self.order, axis=1)
+        self.unit = max(float(np.median(values.std(axis=1))) / 8, 1e-300)
 
     def candidates(self, query: np.ndarray, wanted: int, threshold: float = THRESHOLD) -> np.ndarray:
         """Rows that collide with the query in at least ``threshold`` of the projections, ``wanted`` of them or all."""
-        n, m = self.order.shape
+        m, n = self.order.shape
         if n <= wanted:
             return np.arange(n)
-        centre, radius = query @ self.lines, self.unit
-        counts = np.zeros(n, np.int32)
-        low = np.array([np.searchsorted(self.sorted[:, j], centre[j]) for j in range(m)])
-        high = low.copy()
-        while True:
-            for j in range(m):
-                a = np.searchsorted(self.sorted[:, j], centre[j] - radius)
-                b = np.searchsorted(self.sorted[:, j], centre[j] + radius, "right")
-                counts[self.order[a:low[j], j]] += 1
-                counts[self.order[high[j]:b, j]] += 1
-                low[j], high[j] = min(a, low[j]), max(b, high[j])
+        centre = query @ self.lines
+        radii = self.unit * WIDEN ** np.arange(WIDENINGS)
+        low = np.array([np.searchsorted(row, [c, *(c - radii)]) for row, c in zip(self.sorted, centre, strict=True)])
+        high = np.array([np.searchsorted(row, [c, *(c + radii)], "right") for row, c in zip(self.sorted, centre, strict=True)])
+        high[:, 0] = low[:, 0]
+        counts = np.zeros(n, np.int64)
+        for a, b, c, d in zip(low.T[1:].tolist(), low.T[:-1].tolist(), high.T[:-1].tolist(), high.T[1:].tolist(), strict=True):
+            entered = [self.order[j, a[j]:b[j]] for j in range(m)] + [self.order[j, c[j]:d[j]] for j in range(m)]
+            counts += np.bincount(np.concatenate(entered), minlength=n)
             found = np.flatnonzero(counts >= threshold * m)
             if len(found) >= wanted:
                 return found
-            radius *= WIDEN
+        return np.arange(n)  # the query lies far from all rows
 
 
 def _usable(vector: Column) -> Column:
