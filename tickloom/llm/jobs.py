@@ -34,7 +34,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document; one part in seven is held out of learning."""
-    return scoring.document_scores(read(spark, root, "documents"), _in_part(7, 2)).drop("row_id")
+    return scoring.document_scores(read(spark, root, "documents"), _in_part(7, 2))
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
