@@ -11,8 +11,10 @@ in a whole band meet in a bucket.
 
 Links are confirmed on the full sets, never on sketches.  A bucket of m texts is
 not expanded into its m * m pairs: each text is compared with the bucket's most
-central text, connected texts count as one, and what is still unconnected meets
-pairwise only where a bucket is small.
+central text, and texts that are still outside the bucket's largest component
+then take their turn as pivots, a few at a time, until none is left.  Texts that
+are connected already are not compared again, so no link between two components
+of a bucket is missed.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.tables import keep, with_row_number
@@ -29,7 +31,7 @@ from tickloom.llm.words import U64, mixed, texts
 
 BANDS = 32
 BAND_ROWS = 6
-SMALL_BUCKET = 24
+PIVOTS = 24
 
 
 def shingle_set(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -157,37 +159,53 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
 
 
-def _different(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) with a < b whose nodes are not connected yet."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    for side in ("a", "b"):
-        named = roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-        pairs = pairs.join(named, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-    return pairs.where("root_a != root_b").select("a", "b")
+def _next_pivots(members: DataFrame, roots: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
+    """The members (key, row_id) with their components, and up to ``pivots`` a bucket from outside its largest component."""
+    named = members.join(roots.withColumnRenamed("node", "row_id"), "row_id", "left").withColumn("root", F.coalesce("root", "row_id"))
+    largest = (named.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("parts"))
+               .where("parts > 1"))
+    outside = named.join(largest, "key").where("root != largest")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("row_id"))
+    return named, outside.withColumn("place", place).where(F.col("place") <= pivots).select("key", "row_id", "root", "place")
 
 
-def links_between(sketched: DataFrame, documents: DataFrame, words: int, percent: int,
-                  small_bucket: int = SMALL_BUCKET) -> DataFrame:
-    """Confirmed links (a, b) that connect all texts found similar; ``sketched`` holds one row per distinct set."""
+def connected(sketched: DataFrame, documents: DataFrame, words: int, percent: int, pivots: int = PIVOTS) -> DataFrame:
+    """(node, root) of all texts with a confirmed link; ``sketched`` holds one row per distinct set.
+
+    Ends when each bucket is one component but for texts already compared with
+    all others of the bucket that were not connected with them.
+    """
     keys = sketched.select("row_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = keep(keys.join(shared, "key"), "buckets")
     central = met.groupBy("row_id").agg(F.sum("members").alias("weight"))
-    pivots = (met.join(central, "row_id").groupBy("key")
-              .agg(F.max(F.struct("weight", "row_id"))["row_id"].alias("pivot")))
-    spokes = (met.join(pivots, "key").select(F.least("row_id", "pivot").alias("a"), F.greatest("row_id", "pivot").alias("b"))
-              .where("a < b").distinct())
-    first = keep(confirmed(spokes, documents, words, percent), "near-links")
-
-    roots = components(first)
-    few = met.where(F.col("members") <= small_bucket).select("key", "row_id")
-    pairs = few.select("key", F.col("row_id").alias("a")).join(few.select("key", F.col("row_id").alias("b")), "key").where("a < b")
-    rest = _different(pairs, roots).join(spokes, ["a", "b"], "left_anti")
-    return first.unionByName(keep(confirmed(rest, documents, words, percent), "near-links"))
+    first = (met.join(central, "row_id").groupBy("key")
+             .agg(F.max(F.struct("weight", "row_id"))["row_id"].alias("pivot")))
+    spokes = met.join(first, "key").where("row_id != pivot")
+    pair = (F.least("row_id", "pivot").alias("a"), F.greatest("row_id", "pivot").alias("b"))
+    compared = keep(spokes.select(*pair).distinct(), "compared")
+    links = keep(confirmed(compared, documents, words, percent), "near-links")
+    members = spokes.where("members > 2").select("key", "row_id")
+    roots = components(links)
+    while True:
+        named, chosen = _next_pivots(members, roots, pivots)
+        chosen = keep(chosen, "pivots")
+        if chosen.isEmpty():
+            return roots
+        other = chosen.select("key", F.col("row_id").alias("pivot"), F.col("root").alias("pivot_root"))
+        pairs = named.join(other, "key").where("root != pivot_root").select(*pair).distinct().join(compared, ["a", "b"], "left_anti")
+        pairs = keep(pairs, "compared")
+        links = keep(confirmed(pairs, documents, words, percent), "near-links")
+        compared = compared.unionByName(pairs)
+        members = keep(members.join(chosen, ["key", "row_id"], "left_anti"), "buckets")
+        if not links.isEmpty():
+            roots = components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
-                    percent: int = 80, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
+                    percent: int = 80, bands: int = BANDS, band_rows: int = BAND_ROWS,
+                    pivots: int = PIVOTS) -> DataFrame:
     """Every row with the component of similar texts it belongs to.
 
     Two texts are linked when the Jaccard similarity of their sets of ``words``
@@ -206,8 +224,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sketched = keep(sketches(source.select("row_id", "doc_id", "text"), words, bands, band_rows), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     sets = keep(sketched.where("n_shingles > 0").groupBy(*same_set).agg(F.min("row_id").alias("row_id")), "distinct-sets")
-    links = links_between(sketched.join(sets.select("row_id"), "row_id", "left_semi"), source, words, percent)
-    roots = components(links)
+    roots = connected(sketched.join(sets.select("row_id"), "row_id", "left_semi"), source, words, percent, pivots)
     of_set = sets.join(roots.withColumnRenamed("node", "row_id"), "row_id", "left").select(
         *same_set, F.coalesce("root", "row_id").alias("component"))
     rows = keep(sketched.drop("keys").join(of_set, same_set, "left").select(
