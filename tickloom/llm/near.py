@@ -167,7 +167,7 @@ def _next_pivots(members: DataFrame, roots: DataFrame, pivots: int) -> tuple[Dat
                .where("parts > 1"))
     outside = named.join(largest, "key").where("root != largest")
     place = F.row_number().over(Window.partitionBy("key").orderBy("row_id"))
-    return named, outside.withColumn("place", place).where(F.col("place") <= pivots).select("key", "row_id", "root", "place")
+    return named, outside.withColumn("place", place).where(F.col("place") <= pivots).select("key", "row_id", "n_shingles", "root", "place")
 
 
 def connected(sketched: DataFrame, documents: DataFrame, words: int, percent: int, pivots: int = PIVOTS) -> DataFrame:
@@ -176,26 +176,29 @@ def connected(sketched: DataFrame, documents: DataFrame, words: int, percent: in
     Ends when each bucket is one component but for texts already compared with
     all others of the bucket that were not connected with them.
     """
-    keys = sketched.select("row_id", F.explode("keys").alias("key"))
+    keys = sketched.select("row_id", "n_shingles", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = keep(keys.join(shared, "key"), "buckets")
     central = met.groupBy("row_id").agg(F.sum("members").alias("weight"))
     first = (met.join(central, "row_id").groupBy("key")
-             .agg(F.max(F.struct("weight", "row_id"))["row_id"].alias("pivot")))
+             .agg(F.max(F.struct("weight", "row_id", "n_shingles")).alias("first"))
+             .select("key", F.col("first.row_id").alias("pivot"), F.col("first.n_shingles").alias("pivot_size")))
     spokes = met.join(first, "key").where("row_id != pivot")
+    # Sets whose sizes differ more than this cannot be similar enough.
+    sizes_fit = 100 * F.least("n_shingles", "pivot_size") >= percent * F.greatest("n_shingles", "pivot_size")
     pair = (F.least("row_id", "pivot").alias("a"), F.greatest("row_id", "pivot").alias("b"))
-    compared = keep(spokes.select(*pair).distinct(), "compared")
+    compared = keep(spokes.where(sizes_fit).select(*pair).distinct(), "compared")
     links = keep(confirmed(compared, documents, words, percent), "near-links")
-    members = spokes.where("members > 2").select("key", "row_id")
+    members = spokes.where("members > 2").select("key", "row_id", "n_shingles")
     roots = components(links)
     while True:
         named, chosen = _next_pivots(members, roots, pivots)
         chosen = keep(chosen, "pivots")
         if chosen.isEmpty():
             return roots
-        other = chosen.select("key", F.col("row_id").alias("pivot"), F.col("root").alias("pivot_root"))
-        pairs = named.join(other, "key").where("root != pivot_root").select(*pair).distinct().join(compared, ["a", "b"], "left_anti")
-        pairs = keep(pairs, "compared")
+        other = chosen.select("key", F.col("row_id").alias("pivot"), F.col("root").alias("pivot_root"), F.col("n_shingles").alias("pivot_size"))
+        pairs = named.join(other, "key").where("root != pivot_root").where(sizes_fit).select(*pair).distinct()
+        pairs = keep(pairs.join(compared, ["a", "b"], "left_anti"), "compared")
         links = keep(confirmed(pairs, documents, words, percent), "near-links")
         compared = compared.unionByName(pairs)
         members = keep(members.join(chosen, ["key", "row_id"], "left_anti"), "buckets")
