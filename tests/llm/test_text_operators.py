@@ -77,7 +77,7 @@ def test_near_duplicates_equal_all_pairs(spark):
         rows.append((100 + k, " ".join(changed), "a", 0, 0))
     table = spark.createDataFrame(rows, SCHEMA)
     found = near.near_duplicates(table, words=3, percent=85).collect()
-    large_buckets = near.near_duplicates(table, words=3, percent=85, bands=40, band_rows=1, pivots=3)
+    large_buckets = near.near_duplicates(table, words=3, percent=85, bands=40, band_rows=1, small=3)
     assert Counter(r[:4] for r in found) == Counter(r[:4] for r in large_buckets.collect())
     sets = [shingles(r[1], 3) for r in rows]
     root = list(range(len(rows)))

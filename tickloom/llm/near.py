@@ -9,21 +9,26 @@ every coordinate is filled and two sets agree in one with a probability equal to
 their Jaccard similarity.  Consecutive coordinates form bands; texts that agree
 in a whole band meet in a bucket.
 
-Links are confirmed on the full sets, never on sketches.  A bucket of m texts is
-not expanded into its m * m pairs: each text is compared with the bucket's most
-central text, and texts that are still outside the bucket's largest component
-then take their turn as pivots, a few at a time, until none is left.  Texts that
-are connected already are not compared again, so no link between two components
-of a bucket is missed.
+Links are confirmed on the full sets, never on sketches.  One bit of each
+coordinate travels with a text: two texts whose bits differ far more often than
+the wanted similarity allows (see ``most_differing``) are not compared.
+
+A bucket of m texts is not expanded into its m * m pairs: each text is compared
+with the bucket's most central text.  Only texts that are still outside the
+bucket's largest component are then compared with its other texts: pair by pair
+in small buckets, and in blocks of texts in large ones, where each block moves
+as a whole and only links between different components come out.  So no link
+between two components of a bucket is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.tables import keep, with_row_number
@@ -31,7 +36,9 @@ from tickloom.llm.words import U64, mixed, texts
 
 BANDS = 32
 BAND_ROWS = 6
-PIVOTS = 24
+SMALL = 24  # texts of a bucket that are compared pair by pair
+PIVOT_SHINGLES, MEMBER_SHINGLES = 50_000, 100_000  # about the size of the blocks of larger buckets
+MISSED_BY_BITS = 1e-7  # probability that the bits rule out a pair just similar enough
 
 
 def shingle_set(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -78,33 +85,61 @@ def band_keys(coordinates: np.ndarray, bands: int) -> np.ndarray:
     return keys
 
 
+def coordinate_bits(coordinates: np.ndarray) -> np.ndarray:
+    """One scrambled bit of each coordinate, packed into 64-bit numbers (the last one padded with zeros)."""
+    place = mixed(np.arange(1, len(coordinates) + 1, dtype=U64))
+    packed = np.packbits((mixed(coordinates ^ place) >> U64(63)).astype(np.uint8))
+    return np.pad(packed, (0, -len(packed) % 8)).view(U64)
+
+
+def most_differing(coordinates: int, percent: int) -> int:
+    """The most bits in which two sets with a similarity of ``percent`` hundredths may differ.
+
+    A coordinate differs with a probability of 1 - similarity, its bit with half
+    of that; more differing bits than returned are rarer than ``MISSED_BY_BITS``.
+    """
+    p, tail = (1 - percent / 100) / 2, 0.0
+    for bits in range(coordinates, 0, -1):
+        tail += math.comb(coordinates, bits) * p ** bits * (1 - p) ** (coordinates - bits)
+        if tail > MISSED_BY_BITS:
+            return bits
+    return 0
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
 def sketches(documents: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """(row_id, doc_id, text) to (row_id, doc_id, n_shingles, set_a, set_b, keys); the set pair identifies the set."""
+    """(row_id, doc_id, text) to (row_id, doc_id, n_shingles, set_a, set_b, keys, bits); the set pair identifies the set."""
+    numbers = -(-bands * rows // 64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("text")
             for lo, hi, found in texts(column):
                 sizes, prints, keys = np.zeros(hi - lo, np.int64), np.zeros((hi - lo, 2), U64), []
+                bits = np.zeros((hi - lo, numbers), U64)
                 for i in range(hi - lo):
                     elements = shingle_set(found.hashes[found.first[i]:found.first[i + 1]], words)
                     sizes[i] = len(elements)
                     if len(elements):
                         prints[i] = elements.sum(dtype=U64), mixed(elements).sum(dtype=U64)
-                        keys.append(band_keys(sketch(elements, bands * rows), bands))
+                        coordinates = sketch(elements, bands * rows)
+                        keys.append(band_keys(coordinates, bands))
+                        bits[i] = coordinate_bits(coordinates)
                 ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, bands, 0))]).astype(np.int32)
                 flat = np.concatenate(keys) if keys else np.zeros(0, U64)
+                every = np.arange(0, bits.size + 1, numbers, dtype=np.int32)
                 part = batch.slice(lo, hi - lo)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row_id"), part.column("doc_id"), pa.array(sizes), _signed(prints[:, 0].copy()),
-                     _signed(prints[:, 1].copy()), pa.ListArray.from_arrays(pa.array(ends), _signed(flat))],
-                    ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "keys"])
+                     _signed(prints[:, 1].copy()), pa.ListArray.from_arrays(pa.array(ends), _signed(flat)),
+                     pa.ListArray.from_arrays(pa.array(every), _signed(bits.ravel()))],
+                    ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "keys", "bits"])
 
-    return documents.mapInArrow(run, "row_id long, doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
+    return documents.mapInArrow(
+        run, "row_id long, doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits array<long>")
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -159,56 +194,106 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
 
 
-def _next_pivots(members: DataFrame, roots: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
-    """The members (key, row_id) with their components, and up to ``pivots`` a bucket from outside its largest component."""
+def _may_link(coordinates: int, percent: int) -> Column:
+    """Whether a text and its pivot can be similar enough, by the sizes of their sets and the bits of their sketches."""
+    sizes = 100 * F.least("n_shingles", "pivot_size") >= percent * F.greatest("n_shingles", "pivot_size")
+    differing = [F.bit_count(F.col(f"bits_{i}").bitwiseXOR(F.col(f"pivot_{i}"))) for i in range(-(-coordinates // 64))]
+    return sizes & (sum(differing[1:], differing[0]) <= most_differing(coordinates, percent))
+
+
+def _outside(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members (key, row_id, ...) of buckets in several parts, with their ``root`` and whether they are ``outside`` the largest part."""
     named = members.join(roots.withColumnRenamed("node", "row_id"), "row_id", "left").withColumn("root", F.coalesce("root", "row_id"))
     largest = (named.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("parts"))
-               .where("parts > 1"))
-    outside = named.join(largest, "key").where("root != largest")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("row_id"))
-    return named, outside.withColumn("place", place).where(F.col("place") <= pivots).select("key", "row_id", "n_shingles", "root", "place")
+               .where("parts > 1").drop("parts"))
+    return named.join(largest, "key").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
 
 
-def connected(sketched: DataFrame, documents: DataFrame, words: int, percent: int, pivots: int = PIVOTS) -> DataFrame:
-    """(node, root) of all texts with a confirmed link; ``sketched`` holds one row per distinct set.
+def linked_in_blocks(members: DataFrame, documents: DataFrame, words: int, percent: int,
+                     pivot_shingles: int = PIVOT_SHINGLES, member_shingles: int = MEMBER_SHINGLES) -> DataFrame:
+    """Links (a, b) between the outside members of each bucket and its members of other components.
 
-    Ends when each bucket is one component but for texts already compared with
-    all others of the bucket that were not connected with them.
+    The outside members of a bucket are cut into blocks and all its members into
+    shares, both of bounded size; each block meets each share in one group.  A
+    text is returned with one text of each component that it links to.
     """
-    keys = sketched.select("row_id", "n_shingles", F.explode("keys").alias("key"))
+
+    def sets(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        for lo, hi, found in texts(column.combine_chunks()):
+            for i in range(hi - lo):
+                yield shingle_set(found.hashes[found.first[i]:found.first[i + 1]], words)
+
+    def compare(pivots: pa.Table, others: pa.Table) -> pa.Table:
+        a, b = [], []
+        if pivots.num_rows and others.num_rows:
+            ids, roots = (pivots.column(c).to_numpy() for c in ("row_id", "root"))
+            found = list(sets(pivots.column("text")))
+            sizes = np.array([len(x) for x in found])
+            elements = np.concatenate(found)
+            order = np.argsort(elements)
+            elements, owner = elements[order], np.repeat(np.arange(len(found)), sizes)[order]
+            names = zip(others.column("row_id").to_pylist(), others.column("root").to_pylist(), strict=True)
+            for (row, root), one in zip(names, sets(others.column("text")), strict=True):
+                first = np.searchsorted(elements, one)
+                count = np.searchsorted(elements, one, "right") - first
+                at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+                both = np.bincount(owner[at], minlength=len(found))
+                hits = np.flatnonzero((100 * both >= percent * (len(one) + sizes - both)) & (roots != root))
+                hits = hits[np.unique(roots[hits], return_index=True)[1]]
+                a += [row] * len(hits)
+                b += ids[hits].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    before = F.sum("n_shingles").over(Window.partitionBy("key").orderBy("row_id")) - F.col("n_shingles")
+    pivots = members.where("outside").withColumn("block", F.floor(before / pivot_shingles))
+    cuts = (members.groupBy("key").agg(F.ceil(F.sum("n_shingles") / member_shingles).alias("shares"))
+            .join(pivots.groupBy("key").agg(F.collect_set("block").alias("blocks")), "key"))
+    body = documents.select("row_id", "text")
+    left = (pivots.join(cuts, "key").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+            .select("key", "block", "share", "row_id", "root").join(body, "row_id"))
+    right = (members.join(cuts, "key").withColumn("share", F.pmod(F.xxhash64("row_id"), "shares"))
+             .withColumn("block", F.explode("blocks"))
+             .select("key", "block", "share", "row_id", "root").join(body, "row_id"))
+    left = left.toDF(*left.columns)  # both sides come from the same tables; this gives the columns of one new identities
+    cell = ["key", "block", "share"]
+    return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(compare, "a long, b long")
+
+
+def connected(sketched: DataFrame, documents: DataFrame, words: int, percent: int, coordinates: int,
+              small: int = SMALL) -> DataFrame:
+    """(node, root) of all texts with a confirmed link; ``sketched`` holds one row per distinct set."""
+    names = [f"bits_{i}" for i in range(-(-coordinates // 64))]
+    as_pivot = {"row_id": "pivot", "n_shingles": "pivot_size"} | {name: f"pivot_{i}" for i, name in enumerate(names)}
+    keys = sketched.select("row_id", "n_shingles", *[F.col("bits")[i].alias(name) for i, name in enumerate(names)],
+                           F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = keep(keys.join(shared, "key"), "buckets")
+    body = keep(documents.select("row_id", "text").join(met.select("row_id").distinct(), "row_id", "left_semi"), "bucket-texts")
     central = met.groupBy("row_id").agg(F.sum("members").alias("weight"))
     first = (met.join(central, "row_id").groupBy("key")
-             .agg(F.max(F.struct("weight", "row_id", "n_shingles")).alias("first"))
-             .select("key", F.col("first.row_id").alias("pivot"), F.col("first.n_shingles").alias("pivot_size")))
+             .agg(F.max(F.struct("weight", "row_id", "n_shingles", *names)).alias("first"))
+             .select("key", "first.*").drop("weight").withColumnsRenamed(as_pivot))
     spokes = met.join(first, "key").where("row_id != pivot")
-    # Sets whose sizes differ more than this cannot be similar enough.
-    sizes_fit = 100 * F.least("n_shingles", "pivot_size") >= percent * F.greatest("n_shingles", "pivot_size")
     pair = (F.least("row_id", "pivot").alias("a"), F.greatest("row_id", "pivot").alias("b"))
-    compared = keep(spokes.where(sizes_fit).select(*pair).distinct(), "compared")
-    links = keep(confirmed(compared, documents, words, percent), "near-links")
-    members = spokes.where("members > 2").select("key", "row_id", "n_shingles")
+    may_link = _may_link(coordinates, percent)
+    links = keep(confirmed(spokes.where(may_link).select(*pair).distinct(), body, words, percent), "near-links")
     roots = components(links)
-    while True:
-        named, chosen = _next_pivots(members, roots, pivots)
-        chosen = keep(chosen, "pivots")
-        if chosen.isEmpty():
-            return roots
-        other = chosen.select("key", F.col("row_id").alias("pivot"), F.col("root").alias("pivot_root"), F.col("n_shingles").alias("pivot_size"))
-        pairs = named.join(other, "key").where("root != pivot_root").where(sizes_fit).select(*pair).distinct()
-        pairs = keep(pairs.join(compared, ["a", "b"], "left_anti"), "compared")
-        links = keep(confirmed(pairs, documents, words, percent), "near-links")
-        compared = compared.unionByName(pairs)
-        members = keep(members.join(chosen, ["key", "row_id"], "left_anti"), "buckets")
-        if not links.isEmpty():
-            roots = components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+    members = keep(_outside(spokes.where("members > 2").select("key", "members", "row_id", "n_shingles", *names), roots), "buckets")
+    few = members.where(F.col("members") <= small)
+    other = few.where("outside").drop("members", "outside").withColumnsRenamed(as_pivot | {"root": "pivot_root"})
+    pairs = few.join(other, "key").where("root != pivot_root").where(may_link).select(*pair).distinct()
+    many = members.where(F.col("members") > small).select("key", "row_id", "n_shingles", "root", "outside")
+    more = keep(confirmed(pairs, body, words, percent).unionByName(linked_in_blocks(many, body, words, percent)), "near-links")
+    if more.isEmpty():
+        return roots
+    return components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                     percent: int = 80, bands: int = BANDS, band_rows: int = BAND_ROWS,
-                    pivots: int = PIVOTS) -> DataFrame:
+                    small: int = SMALL) -> DataFrame:
     """Every row with the component of similar texts it belongs to.
 
     Two texts are linked when the Jaccard similarity of their sets of ``words``
@@ -227,10 +312,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sketched = keep(sketches(source.select("row_id", "doc_id", "text"), words, bands, band_rows), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     sets = keep(sketched.where("n_shingles > 0").groupBy(*same_set).agg(F.min("row_id").alias("row_id")), "distinct-sets")
-    roots = connected(sketched.join(sets.select("row_id"), "row_id", "left_semi"), source, words, percent, pivots)
+    roots = connected(sketched.join(sets.select("row_id"), "row_id", "left_semi"), source, words, percent,
+                      bands * band_rows, small)
     of_set = sets.join(roots.withColumnRenamed("node", "row_id"), "row_id", "left").select(
         *same_set, F.coalesce("root", "row_id").alias("component"))
-    rows = keep(sketched.drop("keys").join(of_set, same_set, "left").select(
+    rows = keep(sketched.drop("keys", "bits").join(of_set, same_set, "left").select(
         "row_id", "doc_id", "n_shingles", F.coalesce("component", "row_id").alias("component")), "components")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
     first = rows.groupBy("component").agg(F.min(order).alias("first"))
