@@ -252,6 +252,13 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_small_source_beside_a_large_one_reaches_its_target(spark):
+    large = spark.range(20).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', 1000000)").alias("text"), F.lit("a").alias("source"))
+    small = spark.createDataFrame([(100, prose(1, 4), "b"), (101, prose(2, 6), "b"), (102, "one two three", "c")], "doc_id long, text string, source string")
+    found = mixing.mix_sources(large.union(small)).where("doc_id >= 100").collect()
+    assert {r.doc_id: (r.taken, r.copies) for r in found} == {100: (12, 3), 101: (18, 3), 102: (9, 3)}
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sizes = spark.createDataFrame([("a", 300), ("b", 10), ("c", 20), (None, 0)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

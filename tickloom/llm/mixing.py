@@ -1,11 +1,9 @@
-"""Mixing sources to target weights with a low-discrepancy schedule.
+"""Mixing sources to target weights, exact to the word.
 
-The mix is a row of slots of equal size in words.  Slot i gets the fractional
-part of i times the golden ratio, a sequence that fills every interval evenly,
-and that point, looked up in the cumulative target shares, names the slot's
-source.  Each source's documents are shuffled, laid end to end and cut into
-blocks of one slot's size; the k-th slot of a source takes its k-th block and
-starts over after the last.
+Each source's documents are shuffled and laid end to end.  The mix reads this
+row from its start until it has taken the source's target in words, and starts
+over whenever it reaches the end.  So every source reaches its target, however
+small it is beside the others.
 """
 
 from __future__ import annotations
@@ -15,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.tables import keep, with_row_number
 
-GOLDEN = 0.6180339887498949
-SLOTS = 1 << 18
 MOST_REPEATS = 3
 SHELVES = 1024
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,7 +24,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     Sources in code point order, null last, weigh ``weights`` in turn and share
     the sum of all sizes; a target stops at ``most_repeats`` times the source's
     size and the excess goes to the others by weight.  Returns source,
-    source_no, source_size, target and share_from, share_to in [0, 1].
+    source_no, source_size and target.
     """
     named = Window.orderBy(F.col("source").asc_nulls_last())
     table = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -46,25 +42,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
              .withColumn("level", (F.col("total") - F.col("full_before")) / F.col("weight_left"))
              .withColumn("level", F.min_by("level", F.when(F.col("level") * F.col("weight") <= F.col("most"), F.col("place"))).over(everything))
              .withColumn("target", F.least(F.col("most").cast("double"), F.col("level") * F.col("weight"))))
-    running = F.sum("target").over(Window.orderBy("source_no"))
-    whole = F.sum("target").over(everything)
-    return (table.withColumn("share_to", F.when(whole > 0, running / whole).otherwise(F.lit(0.0)))
-            .withColumn("share_from", F.lag("share_to", 1, 0.0).over(Window.orderBy("source_no")))
-            .select("source", "source_no", "source_size", "target", "share_from", "share_to"))
-
-
-def slot_schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """(slot, source_no, turn): the source of every slot and which of its turns it is, from 0."""
-    cells = max(1, slots // 64)
-    point = F.col("slot") * F.lit(GOLDEN) - F.floor(F.col("slot") * F.lit(GOLDEN))
-    points = (targets.sparkSession.range(1, slots + 1).select(F.col("id").alias("slot"))
-              .withColumn("point", point).withColumn("cell", F.floor(F.col("point") * cells)))
-    spans = (targets.where("share_to > share_from").select(
-        "source_no", "share_from", "share_to",
-        F.explode(F.sequence(F.floor(F.col("share_from") * cells), F.least(F.floor(F.col("share_to") * cells), F.lit(cells - 1)))).alias("cell")))
-    found = points.join(spans, "cell").where("point >= share_from and point < share_to")
-    turn = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
-    return found.select("slot", "source_no", turn.cast("long").alias("turn"))
+    return table.select("source", "source_no", "source_size", "target")
 
 
 def placed(sizes: DataFrame, seed: int) -> DataFrame:
@@ -83,7 +61,7 @@ def placed(sizes: DataFrame, seed: int) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                weights: tuple[int, ...] = (1, 2, 3), slots: int = SLOTS, seed: int = 7) -> DataFrame:
+                weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
     """How much of every row the mix takes.
 
     Size is the number of words (runs without ASCII white space; null: 0).  All
@@ -93,31 +71,21 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
 
     Returns doc_id, size, source_size, target, taken (words, repeats counted),
     copies (how often the mix takes the row's middle word, for callers that
-    repeat whole documents) and row_id.
+    repeat whole documents; at least 1 for the first document of a source) and row_id.
     """
     words = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
     rows = keep(with_row_number(documents.select(
         F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), words.alias("size"))), "document-sizes")
     targets = keep(source_targets(rows, weights), "source-targets")
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-total // slots))
-
     numbered = rows.join(targets.select(F.col("source").alias("of"), "source_no", "source_size", "target"),
                          F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
-    spread = keep(placed(numbered, seed), "placed-documents")
-    blocks = F.greatest(F.ceil(F.col("source_size") / block), F.lit(1))
-    takes = (slot_schedule(targets, -(-total // block)).join(targets.select("source_no", blocks.alias("blocks")), "source_no")
-             .where(F.col("turn") < F.col("blocks") * MOST_REPEATS)
-             .groupBy("source_no", (F.col("turn") % F.col("blocks")).alias("block")).agg(F.count(F.lit(1)).alias("times")))
-    last = F.col("start") + F.col("size")
-    pieces = (spread.where("size > 0").select(
-        "row_id", "source_no", "start", "size",
-        F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((last - 1) / block))).alias("block"))
-        .withColumn("words", F.least(last, (F.col("block") + 1) * block) - F.greatest(F.col("start"), F.col("block") * block)))
-    middle = F.floor((F.col("start") + F.floor(F.col("size") / 2)) / block)
-    taken = (pieces.join(takes, ["source_no", "block"]).groupBy("row_id")
-             .agg(F.sum(F.col("words") * F.col("times")).alias("taken"),
-                  F.max(F.when(F.col("block") == middle, F.col("times"))).alias("copies")))
-    return spread.join(taken, "row_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
-        F.coalesce("copies", F.lit(0)).cast("int").alias("copies"), "row_id")
+    wanted = F.greatest(F.round("target").cast("long"), F.lit(1))
+    whole = F.greatest(F.col("source_size"), F.lit(1))
+    rest = wanted % whole
+    passes = (wanted - rest) / whole
+    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
+    copies = passes + (F.col("start") + F.floor(F.col("size") / 2) < rest).cast("int")
+    some = lambda x: F.when(F.col("size") > 0, x).otherwise(0)
+    return placed(numbered, seed).select(
+        "doc_id", "size", "source_size", "target", some(taken).cast("long").alias("taken"),
+        some(F.greatest(copies, (F.col("start") == 0).cast("int"))).cast("int").alias("copies"), "row_id")
