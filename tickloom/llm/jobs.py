@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import exact, lines, mixing, near, neighbours, packing, personal_data, quality, scoring
+from tickloom.llm import exact, mixing, near, neighbours, packing, passages, personal_data, quality, scoring
 from tickloom.llm.tables import read
 
 
@@ -28,8 +28,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the runs of lines that stand earlier."""
-    return lines.without_repeated_lines(read(spark, root, "documents"))
+    """All documents without the runs of lines and passages of words that stand earlier."""
+    return passages.without_repeats(read(spark, root, "documents"))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,18 @@ def line_runs(rows: DataFrame, run_lines: int, run_words: int) -> DataFrame:
         "place", "last", "run", F.col("mark.hash").alias("mark"), F.col("mark.at").alias("mark_at"))
 
 
+def repeated_lines(rows: DataFrame, run_lines: int, run_words: int) -> DataFrame:
+    """(row_id, doc_id, text) to row_id and ``gone``: the numbers of all lines in runs that stand earlier."""
+    runs = keep(line_runs(rows, run_lines, run_words), "line-runs")
+    at = F.struct("place.row_id", "mark_at")
+    shared = runs.groupBy("mark").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first < last")
+    near = runs.join(shared.select("mark"), "mark", "left_semi")
+    first = near.groupBy("mark", "run").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first < final")
+    later = near.join(first.select("mark", "run", "first"), ["mark", "run"]).where("place > first")
+    return later.groupBy("place.row_id").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("place.line", "last")))).alias("gone"))
+
+
 def without_repeated_lines(documents: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
     """Every row (doc_id, text) with its text less the lines of repeated runs that stand earlier.
 
@@ -67,15 +79,7 @@ def without_repeated_lines(documents: DataFrame, run_lines: int = RUN_LINES, run
     Returns doc_id, text, n_lines and n_removed.
     """
     rows = keep(with_row_number(documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))), "texts")
-    runs = keep(line_runs(rows, run_lines, run_words), "line-runs")
-    at = F.struct("place.row_id", "mark_at")
-    shared = runs.groupBy("mark").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first < last")
-    near = runs.join(shared.select("mark"), "mark", "left_semi")
-    first = near.groupBy("mark", "run").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first < final")
-    later = near.join(first.select("mark", "run", "first"), ["mark", "run"]).where("place > first")
-    gone = later.groupBy("place.row_id").agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence("place.line", "last")))).alias("gone"))
-
+    gone = repeated_lines(rows, run_lines, run_words)
     lines = F.split("text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
     return rows.join(gone, "row_id", "left").select(
