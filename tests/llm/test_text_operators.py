@@ -156,6 +156,15 @@ def test_language_model_counts_and_gain(spark):
     assert scoring.document_scores(spark.createDataFrame([], SCHEMA), held).count() == 0
 
 
+def test_language_model_learns_from_all_training_texts(spark, monkeypatch):
+    met = []
+    learned = scoring.learned_parts
+    monkeypatch.setattr(scoring, "learned_parts", lambda *a: met.append(learned(*a).agg(F.sum("tokens")).first()[0]) or learned(*a))
+    rows = [(i, prose(i, 6000 if i < 4 else 20), "a", 0, 0) for i in range(40)]
+    found = scoring.document_scores(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 5 == 1).collect()
+    assert set(met) == {sum(r.n_tokens for r in found if not r.held_out)}
+
+
 def test_recurrent_model_gradient_and_lanes():
     draw = np.random.default_rng(4)
     first = np.array([0, 40, 41, 90, 400])

@@ -8,8 +8,8 @@ the word within its class; below the head a word's share of its class is its
 share of the class's counts.  So the model is a distribution over the counted
 words and one unseen word.
 
-The network learns from a bounded sample of windows by truncated
-backpropagation.  Scoring reads every document to its end: the state is carried
+The network learns by truncated backpropagation; networks that went on from the
+same weights over different parts of a corpus can be averaged.  Scoring reads every document to its end: the state is carried
 from window to window and cleared only where a document begins.
 """
 
@@ -122,11 +122,30 @@ class RecurrentModel:
                 back[own] += error @ w["words"][g].T
         return out, back
 
-    def fit(self, symbols: np.ndarray, first: np.ndarray, epochs: int = 4, width: int = 64, rate: float = 0.01) -> RecurrentModel:
-        """Adam over windows of ``WINDOW`` steps; the state runs on between windows, derivatives stop there."""
+    def start_from(self, seen: np.ndarray) -> None:
+        """Expect each class as often as it was ``seen``."""
+        self.weights["class_bias"][:] = np.log((seen + 0.5) / (seen.sum() + 0.5 * CLASSES))
+
+    def packed(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()]).astype(np.float64)
+
+    def unpack(self, row: np.ndarray) -> None:
+        """Take the weights from a row that ``packed`` made."""
+        at = 0
+        for w in self.weights.values():
+            w[...] = row[at:at + w.size].reshape(w.shape)
+            at += w.size
+
+    def fit(self, symbols: np.ndarray, first: np.ndarray, epochs: int = 4, width: int = 64, rate: float = 0.01,
+            go_on: bool = False) -> RecurrentModel:
+        """Adam over windows of ``WINDOW`` steps; the state runs on between windows, derivatives stop there.
+
+        With ``go_on`` the class frequencies learned before are kept as they are.
+        """
         w = self.weights
-        seen = np.bincount(np.where(symbols < HEAD, symbols // CLASS_WORDS, symbols - HEAD + HEAD_CLASSES), minlength=CLASSES)
-        w["class_bias"][:] = np.log((seen + 0.5) / (len(symbols) + 0.5 * CLASSES))
+        if not go_on:
+            self.start_from(np.bincount(np.where(symbols < HEAD, symbols // CLASS_WORDS, symbols - HEAD + HEAD_CLASSES), minlength=CLASSES))
         mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         laid, turn = lanes(first, width), 0
         ends = np.concatenate([[0], np.cumsum(laid.active)])
