@@ -14,8 +14,6 @@ from tickloom.llm import exact, mixing, near, packing, quality
 from tickloom.llm.jobs import tokenizer_file
 from tickloom.llm.tables import keep, read, share_code, with_row_number
 
-GOOD = 0.5
-
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a column ``_row`` that tells repeated rows apart."""
@@ -26,7 +24,7 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones among them, finds good."""
     network = quality.train(docs, read(spark, sf_dir, "labels"))
-    return quality.quality_scores(docs, network).where(F.col("quality_score") >= GOOD).drop("quality_score")
+    return quality.quality_scores(docs, network).where(F.col("quality_score") >= quality.THRESHOLD).drop("quality_score")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
