@@ -1,5 +1,3 @@
-import os
-
 import duckdb
 import pytest
 
@@ -9,10 +7,6 @@ LANDED_TABLES = ["trade_messages", "candle_pages", "instrument_responses", "trac
                  "health_policy", "load_history"]
 
 
-def data_root(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = (session.builder("tickloom-tests", "local[8]")

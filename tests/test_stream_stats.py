@@ -5,7 +5,7 @@ import math
 from tickloom.plans import jobs
 from tickloom.plans.landed import Landed
 
-from conftest import data_root
+from sample_data import data_root
 
 
 def test_lateness_quantiles_within_rank_bound(spark):
