@@ -100,7 +100,7 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np
     return mixed(out)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = FOLDED) -> Words:
     """All words of the texts ``data[offsets[i]:offsets[i + 1]]``; a word never spans two texts."""
     base, end = int(offsets[0]), int(offsets[-1])
     inside = ~IS_SPACE[data[base:end]]
@@ -113,7 +113,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     stops[cuts - 1] = inside[cuts - 1]
     starts = np.flatnonzero(begins) + base
     ends = np.flatnonzero(stops) + base + 1
-    return Words(np.searchsorted(starts, offsets), starts, ends, hash_runs(data, starts, ends))
+    return Words(np.searchsorted(starts, offsets), starts, ends, hash_runs(data, starts, ends, values))
 
 
 def texts(column: pa.Array) -> Iterator[tuple[int, int, Words]]:
