@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import exact, mixing, near, neighbours, packing, passages, personal_data, quality, scoring
+from tickloom.llm import exact, mixing, near, neighbours, packing, passages, personal_data, quality, scoring, suffixes
 from tickloom.llm.tables import read
 
 
@@ -70,3 +70,8 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How much a mix with weights 1, 2, 3 takes of every document."""
     return mixing.mix_sources(read(spark, root, "documents")).drop("copies", "row_id")
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings of earlier ones."""
+    return suffixes.without_repeated_strings(read(spark, root, "documents"), as_digest=True)
