@@ -37,7 +37,7 @@ MATCH, ANCHOR = 50, 20
 LEFT = MATCH - ANCHOR
 WIDTH = LEFT + MATCH
 STRETCH = 1 << 22
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 OFTEN = 1 << 16
 COUNT_BITS = U64(6)
 NO_ID = np.iinfo(np.int64).max
