@@ -15,11 +15,14 @@ def universe(tracked: DataFrame) -> DataFrame:
     return tracked.where(F.col("enabled") == True).select("symbol").distinct()
 
 
-def daily_listings(flat: DataFrame) -> DataFrame:
-    """Per (snapshot_date, symbol) the row of the latest fetch, ties to the greatest response_id."""
-    latest = Window.partitionBy("snapshot_date", "symbol").orderBy(F.col("fetched_at").desc(),
-                                                                   F.col("response_id").desc())
-    return (flat.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
+def daily_listings(flat: DataFrame, first: bool = False) -> DataFrame:
+    """Per (snapshot_date, symbol) the row of the latest fetch, ties to the greatest response_id.
+
+    With ``first`` the row of the earliest fetch: the listing as it was first known.
+    """
+    order = [F.col(c).asc() if first else F.col(c).desc() for c in ("fetched_at", "response_id")]
+    wanted = Window.partitionBy("snapshot_date", "symbol").orderBy(*order)
+    return (flat.withColumn("_r", F.row_number().over(wanted)).where("_r = 1")
             .select(*SNAPSHOT_COLUMNS))
 
 
@@ -36,6 +39,12 @@ def active_universe(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     return j.select("symbol", "status", active.alias("active"))
 
 
+def listed_as_active(pairs: DataFrame, listings: DataFrame) -> DataFrame:
+    """(dt, symbol): universe symbols that a day's own listing shows as trading with spot allowed."""
+    trading = (F.col("status") == "TRADING") & (F.col("spot_trading_allowed") == True)
+    return listings.where(trading).join(pairs, "symbol", "left_semi").select(F.col("snapshot_date").alias("dt"), "symbol")
+
+
 def require_active(report: DataFrame) -> DataFrame:
     """Fails when no symbol of an active_universe report is active."""
     if report.where("active").limit(1).count() == 0:
