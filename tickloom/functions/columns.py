@@ -38,6 +38,11 @@ def arrival_key(arrived_at: Column | str = "arrived_at",
         F.raise_error(F.lit("arrival key out of range: arrived_at, partition or offset")).cast(_KEY))
 
 
+def trade_order(event_ts: Column | str = "event_ts", trade_id: Column | str = "trade_id") -> Column:
+    """Order by trade time and then trade id, packed into one number like the arrival key."""
+    return (F.unix_micros(_col(event_ts)).cast(_KEY) * F.lit(Decimal(2 * 10 ** 19)).cast(_KEY) + _col(trade_id).cast(_KEY)).cast(_KEY)
+
+
 def arrival_time_of_key(key: Column | str) -> Column:
     """The arrived_at timestamp packed in an arrival key."""
     return F.timestamp_micros(F.floor(_col(key) / F.lit(Decimal(_TIME_SPAN)).cast(_KEY)).cast("bigint"))
@@ -73,10 +78,25 @@ def narrow(c: Column | str, precision: int, scale: int = 12) -> Column:
 
 
 def exact_difference(a: Column | str, b: Column | str) -> Column:
-    """a - b of two DECIMAL(38,12) values, exact to the 12th fractional digit below 10^16 and to the 6th beyond."""
-    wide = (F.abs(_col(a)) >= 10 ** 16) | (F.abs(_col(b)) >= 10 ** 16)
-    return F.when(wide, (_col(a) - _col(b)).cast(T.DecimalType(38, 12))).otherwise(
-        (narrow(a, 28) - narrow(b, 28)).cast(T.DecimalType(38, 12)))
+    """a - b of two DECIMAL(38,12) values with all 12 fractional digits.
+
+    Spark's own difference of such wide decimals drops digits.  Below 10^16
+    narrower operands avoid that; beyond, whole and fractional parts are
+    subtracted as integers and put together as text.
+    """
+    a, b = _col(a), _col(b)
+    wide = (F.abs(a) >= 10 ** 16) | (F.abs(b) >= 10 ** 16)
+    one, unit = F.lit(Decimal(1)), F.lit(Decimal(10 ** 12))
+
+    def units(c: Column) -> Column:
+        whole = F.when(c < 0, F.ceil(c)).otherwise(F.floor(c)).cast(_KEY)
+        return (whole * unit).cast(_KEY) + ((c % one) * unit).cast(_KEY)
+
+    n = (units(a) - units(b)).cast(_KEY)
+    digits = F.abs(n).cast("string")
+    digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(13)), F.lit("0"))
+    text = F.concat(F.when(n < 0, "-").otherwise(""), F.substring(digits, F.lit(1), F.length(digits) - 12), F.lit("."), F.right(digits, F.lit(12)))
+    return F.when(wide, text.cast(T.DecimalType(38, 12))).otherwise((narrow(a, 28) - narrow(b, 28)).cast(T.DecimalType(38, 12)))
 
 
 def utc_instant(at: _dt.datetime) -> Column:
