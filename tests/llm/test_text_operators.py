@@ -278,3 +278,15 @@ def test_package_is_shared_once(spark):
     tables.share_code(spark)
     tables.share_code(spark)
     assert spark.sparkContext.applicationId in tables._shared
+
+
+def test_quality_ignores_neighbouring_texts():
+    network = quality.ByteNetwork()
+    tables = network.pair_tables()
+    texts = [b"", b"a", b"x" * 253, b"y" * 254, b"z" * 256, b"word " * 400, bytes(range(1, 256)) * 9]
+
+    def score(parts):
+        return network.probabilities(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]), tables)
+    alone = [score([t])[0] for t in texts]
+    for order in ([0, 1, 2, 3, 4, 5, 6], [6, 5, 4, 3, 2, 1, 0], [3, 6, 0, 5, 1, 4, 2]):
+        assert np.allclose(score([texts[i] for i in order]), [alone[i] for i in order], atol=1e-6)

@@ -293,7 +293,7 @@ def connected(sketched: DataFrame, documents: DataFrame, words: int, percent: in
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                     percent: int = 80, bands: int = BANDS, band_rows: int = BAND_ROWS,
-                    small: int = SMALL) -> DataFrame:
+                    small: int = SMALL, numbered: bool = False) -> DataFrame:
     """Every row with the component of similar texts it belongs to.
 
     Two texts are linked when the Jaccard similarity of their sets of ``words``
@@ -302,13 +302,15 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     equal sets are linked without being compared one by one.  ``component_id`` is
     the smallest id reachable; of rows with a null id, or sharing one, each is a
     row of its own (``row_id``), and ``kept`` marks the row that stays: the first
-    one with the smallest id.  An empty table gives no rows.
+    one with the smallest id.  An empty table gives no rows.  With ``numbered``
+    the ids are unique, not null and the same on every read of ``documents``;
+    then the texts are read again where they are needed instead of copied.
 
     Returns doc_id, n_shingles, component_id, kept, component (a number shared by
     the component's rows) and row_id.
     """
-    source = keep(with_row_number(documents.select(
-        F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))), "texts")
+    source = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    source = source.withColumn("row_id", F.col("doc_id")) if numbered else keep(with_row_number(source), "texts")
     sketched = keep(sketches(source.select("row_id", "doc_id", "text"), words, bands, band_rows), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     sets = keep(sketched.where("n_shingles > 0").groupBy(*same_set).agg(F.min("row_id").alias("row_id")), "distinct-sets")

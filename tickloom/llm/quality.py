@@ -82,9 +82,13 @@ class ByteNetwork:
         return tuple((f[j][:, None] + f[j + 1][None]).reshape(65536, FILTERS) for j in (0, 2))
 
     def probabilities(self, data: np.ndarray, offsets: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """One probability for each text ``data[offsets[i]:offsets[i + 1]]``; an empty text is one chunk of zero bytes."""
+        """One probability for each text ``data[offsets[i]:offsets[i + 1]]``; an empty text is one chunk of zero bytes.
+
+        Every text ends in zero bytes of its own, and no filter reads the text
+        after it, so a text has the same score whatever stands beside it.
+        """
         lengths = np.diff(offsets)
-        strides = np.maximum(2, -(-lengths // STRIDE))
+        strides = np.maximum(2, -(-(lengths + WIDTH - 1) // STRIDE))
         first = np.concatenate([[0], np.cumsum(strides)])
         padded = np.zeros(int(first[-1]) * STRIDE + WIDTH, np.uint8)
         for i in range(len(lengths)):
@@ -92,16 +96,22 @@ class ByteNetwork:
             padded[at:at + int(lengths[i])] = data[offsets[i]:offsets[i + 1]]
         pairs = (padded[:-1].astype(np.uint16) << 8) | padded[1:]
         peaks = np.empty((int(first[-1]), FILTERS), np.float32)
+        final = np.zeros(len(peaks), bool)
+        final[first[1:] - 1] = True
+        silence = tables[0][0] + tables[1][0]
         for at in range(0, len(peaks) * STRIDE, STRETCH):
             end = min(at + STRETCH, len(peaks) * STRIDE)
             answers = tables[0].take(pairs[at:end], axis=0)
             answers += tables[1].take(pairs[at + 2:end + 2], axis=0)
-            peaks[at // STRIDE:end // STRIDE] = answers.reshape(-1, STRIDE, FILTERS).max(axis=1)
+            answers = answers.reshape(-1, STRIDE, FILTERS)
+            answers[final[at // STRIDE:end // STRIDE], 1 - WIDTH:] = silence
+            peaks[at // STRIDE:end // STRIDE] = answers.max(axis=1)
         chunk = np.maximum(peaks[:-1], peaks[1:])
         w = self.weights
         logits = np.maximum(np.tanh(chunk / 4) @ w["inner"] + w["inner_bias"], 0) @ w["outer"] + w["outer_bias"]
-        total = np.concatenate([[0.0], np.cumsum(logits, dtype=np.float64)])
-        mean = (total[first[1:] - 1] - total[first[:-1]]) / (strides - 1)
+        # Chunks that span two texts are no text's; each text's own are summed apart, so that neighbours don't round them.
+        own = np.delete(logits.astype(np.float64), first[1:-1] - 1)
+        mean = np.add.reduceat(own, np.concatenate([[0], np.cumsum(strides - 1)[:-1]])) / (strides - 1)
         return 1 / (1 + np.exp(-np.clip(mean, -60, 60)))
 
 
@@ -140,14 +150,17 @@ def train(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROW
     return ByteNetwork().fit(windows, good)
 
 
-def quality_scores(documents: DataFrame, network: ByteNetwork | None, text_column: str = "text") -> DataFrame:
-    """``documents`` with a last column ``quality_score`` from 0 to 1, higher for better texts.
+def quality_scores(documents: DataFrame, network: ByteNetwork | None, text_column: str = "text",
+                   score_column: str = "quality_score") -> DataFrame:
+    """``documents`` with a last column ``score_column`` from 0 to 1, higher for better texts.
 
-    Every row keeps all its columns.  Null texts score as empty ones.  Without a
-    network (no labels of both kinds) every score is 0.5.
+    Every row keeps all its columns; none may be called ``score_column``.  Null
+    texts score as empty ones, repeated rows get equal scores, and an empty
+    table gives no rows.  Without a network (no labels of both kinds) every
+    score is 0.5.
     """
     tables = network.pair_tables() if network else None
-    schema = T.StructType([*documents.schema.fields, T.StructField("quality_score", T.DoubleType())])
+    schema = T.StructType([*documents.schema.fields, T.StructField(score_column, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,6 +169,6 @@ def quality_scores(documents: DataFrame, network: ByteNetwork | None, text_colum
             if network:
                 for lo, hi in slices(offsets):
                     scores[lo:hi] = network.probabilities(data, offsets[lo:hi + 1], tables)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, score_column])
 
     return documents.mapInArrow(run, schema)
