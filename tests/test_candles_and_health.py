@@ -1,6 +1,8 @@
-"""Candle clipping, completeness accounting, the ingest gate, heartbeat rules and the health report."""
+"""Candle cleaning, completeness, the ingest gate and heartbeat health on invented inputs."""
 
 import datetime as dt
+import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -8,119 +10,72 @@ from tickloom.operators import candles, health
 
 from util import rows, ts
 
-
-def _pages(spark, rows_):
-    def body(opens):
-        return "[" + ",".join(
-            f'[{o},"1.0","1.0","1.0","1.0","0.0",{o + 59999},"0.0",0,"0.0","0.0","0"]' for o in opens) + "]"
-    return spark.createDataFrame([(s, d, p, ts(f), body(o)) for s, d, p, f, o in rows_],
-                                 "symbol string, dt date, page int, fetched_at timestamp, body string")
-
-
-def _ms(text):
-    return int(ts(text).timestamp() * 1000)
-
-
-def test_clip_drops_the_next_days_first_candle(spark):
-    day = dt.date(2026, 8, 14)
-    opens = [_ms("2026-08-14 23:58:00"), _ms("2026-08-14 23:59:00"), _ms("2026-08-15 00:00:00")]
-    pages = _pages(spark, [("AAAUSD", day, 0, "2026-08-15 01:00:00", opens)])
-    clean = candles.dedupe_candles(pages)
-    assert rows(clean, "minute") == [(dt.datetime(2026, 8, 14, 23, 58),), (dt.datetime(2026, 8, 14, 23, 59),)]
-
-
-def test_newest_fetch_supersedes_and_overlap_counts_once(spark):
-    day = dt.date(2026, 8, 14)
-    first = [_ms("2026-08-14 00:00:00")]
-    full_p0 = [_ms("2026-08-14 00:00:00"), _ms("2026-08-14 00:01:00"), _ms("2026-08-14 00:02:00")]
-    full_p1 = [_ms("2026-08-14 00:02:00"), _ms("2026-08-14 00:03:00")]
-    pages = _pages(spark, [("AAAUSD", day, 0, "2026-08-15 01:00:00", first),
-                           ("AAAUSD", day, 0, "2026-08-15 03:00:00", full_p0),
-                           ("AAAUSD", day, 0, "2026-08-15 03:00:00", full_p0),
-                           ("AAAUSD", day, 1, "2026-08-15 03:00:00", full_p1)])
-    clean = candles.dedupe_candles(pages)
-    assert clean.count() == 4
-    assert clean.groupBy("minute").count().where("count > 1").count() == 0
-
-
-def test_expected_minutes_and_summary(spark):
-    as_of = dt.datetime(2026, 8, 20, 9, 30)
-    cells = spark.createDataFrame([("AAAUSD", dt.date(2026, 8, 14)), ("AAAUSD", dt.date(2026, 8, 20)),
-                                   ("AAAUSD", dt.date(2026, 8, 21)), ("BBBUSD", dt.date(2026, 8, 14))],
-                                  "symbol string, dt date")
-    clean = spark.range(1440).select(F.lit("AAAUSD").alias("symbol"), F.lit(dt.date(2026, 8, 14)).alias("dt"),
-                                     F.timestamp_seconds(F.lit(int(ts("2026-08-14 00:00:00").timestamp()))
-                                                         + F.col("id") * 60).alias("minute"))
-    clean = clean.unionByName(spark.range(1400).select(
-        F.lit("AAAUSD").alias("symbol"), F.lit(dt.date(2026, 8, 20)).alias("dt"),
-        F.timestamp_seconds(F.lit(int(ts("2026-08-20 00:00:00").timestamp())) + F.col("id") * 60).alias("minute")))
-    s = {(r.symbol, r.dt): r for r in candles.summarise_days(clean, cells, as_of).collect()}
-    assert s[("AAAUSD", dt.date(2026, 8, 14))].expected == 1440 and s[("AAAUSD", dt.date(2026, 8, 14))].complete
-    assert s[("AAAUSD", dt.date(2026, 8, 20))].expected == 570
-    assert s[("AAAUSD", dt.date(2026, 8, 21))].expected == 0
-    empty = s[("BBBUSD", dt.date(2026, 8, 14))]
-    assert (empty.rows, empty.missing, empty.first_minute, empty.last_minute) == (0, 1440, None, None)
-
-
-def test_gate_passes_1426_and_fails_1425(spark):
-    summary = spark.createDataFrame(
-        [("A", dt.date(2026, 8, 1), 1426, 1440), ("B", dt.date(2026, 8, 1), 1440, 1440),
-         ("A", dt.date(2026, 8, 2), 1425, 1440), ("B", dt.date(2026, 8, 2), 1440, 1440),
-         ("A", dt.date(2026, 8, 3), 0, 0)],
-        "symbol string, dt date, rows bigint, expected int")
-    g = {r.dt: r for r in candles.completeness_gate(summary).collect()}
-    assert g[dt.date(2026, 8, 1)].passed and g[dt.date(2026, 8, 1)].damaged == []
-    assert not g[dt.date(2026, 8, 2)].passed and g[dt.date(2026, 8, 2)].damaged == ["A"]
-    assert dt.date(2026, 8, 3) not in g
-    assert g[dt.date(2026, 8, 1)].rows == 2866 and g[dt.date(2026, 8, 1)].symbols == 2
-
-
-POLICY = [("receiver", 120.0, False), ("aggregator", 180.0, True)]
-
-
-def _readings(spark, rows_):
-    return spark.createDataFrame([("h1", s, ts(c), b) for s, c, b in rows_],
-                                 "host string, service string, checked_at timestamp, body string")
-
-
-def test_heartbeat_rules(spark):
-    now = "2026-08-18 12:00:00"
-    t = int(ts(now).timestamp())
-    log = _readings(spark, [
-        ("receiver", "2026-08-18 11:50:00", ""),
-        ("receiver", "2026-08-18 11:55:00", "not-a-number 5"),
-        ("receiver", now, f"{t - 5} 100"),
-        ("receiver", "2026-08-18 12:05:00", f"{t - 100} 100"),
-        ("aggregator", "2026-08-18 11:55:00", f"{t - 305} 500"),
-        ("aggregator", now, f"  {t - 5}   500 \n"),
-        ("aggregator", "2026-08-18 12:05:00", f"{t + 295}.5 530"),
-        ("aggregator", "2026-08-18 12:10:00", f"{t} 530"),
-        ("aggregator", "2026-08-18 12:15:00", f"{t + 600} 1 2"),
-        ("aggregator", "2026-08-18 12:20:00", None),
-        ("aggregator", "2026-08-18 12:25:00", f"{t + 1495} 540"),
-        ("aggregator", "2026-08-18 12:25:00", f"{t + 1495} 540"),
-        ("unknown", now, f"{t} 1"),
-    ])
-    policy = spark.createDataFrame(POLICY, "service string, stale_s double, require_progress boolean")
-    got = {(r.service, r.checked_at.strftime("%H:%M")): r for r in health.heartbeat_health(log, policy).collect()}
-    assert len(got) == 11
-    assert got[("receiver", "11:50")].status == "unreadable" and got[("receiver", "11:55")].status == "unreadable"
-    assert got[("receiver", "12:00")].status == "ok" and got[("receiver", "12:00")].delta is None
-    assert got[("receiver", "12:05")].status == "stale"
-    assert got[("aggregator", "12:00")].status == "stalled" and got[("aggregator", "12:00")].counter == 500
-    assert got[("aggregator", "12:05")].status == "ok" and got[("aggregator", "12:05")].delta == 30
-    assert got[("aggregator", "12:10")].status == "stale"
-    assert got[("aggregator", "12:15")].status == "unreadable" and got[("aggregator", "12:15")].age_s is None
-    assert got[("aggregator", "12:20")].status == "unreadable"
-    after_unreadable = got[("aggregator", "12:25")]
-    assert after_unreadable.status == "ok" and after_unreadable.delta is None
-
-
-def test_report_names_only_failing_services(spark):
-    checks = spark.createDataFrame(
-        [("h1", "receiver", ts("2026-08-18 12:00:00"), "ok"), ("h1", "aggregator", ts("2026-08-18 12:00:00"), "stale"),
-         ("h1", "receiver", ts("2026-08-18 12:05:00"), "ok"), ("h1", "aggregator", ts("2026-08-18 12:05:00"), "ok")],
-        "host string, service string, checked_at timestamp, status string")
-    r = {x.checked_at.strftime("%H:%M"): x for x in health.health_report(checks).collect()}
-    assert not r["12:00"].healthy and r["12:00"].failed == ["aggregator"] and r["12:00"].failures == 1
-    assert r["12:05"].healthy and r["12:05"].failed == [] and r["12:05"].failures == 0
+DAY = dt.date(2026, 2, 27)
+
+
+def test_clean_candles_match_a_loop(spark):
+    """Random fetches of random pages that overlap, repeat and reach into the neighbouring days."""
+    pick = random.Random(21)
+    midnight = int(ts("2026-02-27 00:00:00").timestamp() * 1000)
+    pages, want = [], {}
+    for symbol in ("ZOLX", "PIMX", "KEFX"):
+        for fetch in range(pick.randrange(1, 4)):
+            fetched, kept = ts(f"2026-02-28 0{fetch + 2}:10:00"), {}
+            for page in range(pick.randrange(1, 4)):
+                opens = [midnight + 60_000 * pick.choice([-1, 1440, *range(pick.randrange(1, 30))]) for _ in range(12)]
+                candle = [[o, f"{page}.{i}", "9", "1", "2", "3", o + 59_999, "4", 5, "1", "2", "0"] for i, o in enumerate(opens)]
+                pages += [(symbol, DAY, page, fetched, json.dumps(candle))] * pick.randrange(1, 3)
+                for i, o in enumerate(opens):
+                    if 0 <= o - midnight < 86_400_000:
+                        kept.setdefault(o, f"{page}.{i}")
+            want[symbol] = kept
+    table = spark.createDataFrame(pages, "symbol string, dt date, page int, fetched_at timestamp, body string").repartition(3)
+    got = rows(candles.dedupe_candles(table), "symbol", "open_time", "open")
+    assert got == sorted((s, o, first) for s, kept in want.items() for o, first in kept.items())
+
+
+def test_days_count_against_the_minutes_gone_by(spark):
+    as_of = dt.datetime(2026, 2, 28, 14, 45)
+    cells = spark.createDataFrame([(s, DAY + dt.timedelta(days=d)) for s in ("ZOLX", "PIMX") for d in range(3)], "symbol string, dt date")
+    held = [("ZOLX", DAY + dt.timedelta(days=d), dt.datetime(2026, 2, 27, 6, tzinfo=dt.timezone.utc) + dt.timedelta(days=d, minutes=m))
+            for d, n in ((0, 33), (1, 885)) for m in range(n)]
+    table = spark.createDataFrame(held, "symbol string, dt date, minute timestamp")
+    got = rows(candles.summarise_days(table, cells, as_of), "symbol", "dt", "rows", "expected", "complete", "missing")
+    days = [DAY + dt.timedelta(days=d) for d in range(3)]
+    assert got == [("PIMX", days[0], 0, 1440, False, 1440), ("PIMX", days[1], 0, 885, False, 885), ("PIMX", days[2], 0, 0, True, 0),
+                   ("ZOLX", days[0], 33, 1440, False, 1407), ("ZOLX", days[1], 885, 885, True, 0), ("ZOLX", days[2], 0, 0, True, 0)]
+
+
+def test_gate_compares_in_whole_minutes(spark):
+    data = [("ZOLX", DAY, have, 360) for have in (324,)] + [("PIMX", DAY, 360, 360)]
+    data += [(s, DAY + dt.timedelta(days=1), have, 360) for s, have in (("ZOLX", 323), ("PIMX", 2), ("KEFX", 360))]
+    data += [("ZOLX", DAY + dt.timedelta(days=2), 0, 0)]
+    gate = candles.completeness_gate(spark.createDataFrame(data, "symbol string, dt date, rows bigint, expected int"), threshold_pct=90)
+    assert [tuple(r) for r in gate.orderBy("dt").collect()] == [
+        (DAY, True, 2, 684, []), (DAY + dt.timedelta(days=1), False, 3, 685, ["PIMX", "ZOLX"])]
+
+
+def test_heartbeats_are_judged_in_order(spark):
+    """A watcher whose counter must rise, checked every ten minutes: (minute, body after the beat's age, status, delta)."""
+    policy = spark.createDataFrame([("watcher", 45.0, True), ("sleeper", 45.0, False)], "service string, stale_s double, require_progress boolean")
+    steps = [(0, (4, "71"), "ok", None), (10, (4, "88"), "ok", 17), (20, (45, "88"), "stalled", None), (30, (45.5, "97"), "stale", None),
+             (40, None, "unreadable", None), (50, (1, "12"), "ok", None), (60, (1, "12 12"), "unreadable", None), (70, (1, "x"), "unreadable", None)]
+    log = []
+    for service in ("watcher", "sleeper"):
+        for at, beat, _, _ in steps:
+            checked = START_CHECKS + dt.timedelta(minutes=at)
+            log.append(("box", service, checked, beat and f" {checked.timestamp() - beat[0]}\t{beat[1]}\n"))
+    log += [log[1], ("box", "stranger", START_CHECKS, "1 1")]
+    table = spark.createDataFrame(log, "host string, service string, checked_at timestamp, body string")
+    got = health.heartbeat_health(table, policy).orderBy("service", "checked_at").collect()
+    assert [(r.status, r.delta) for r in got if r.service == "watcher"] == [(status, delta) for _, _, status, delta in steps]
+    # Without the duty to make progress a standing counter is fine.
+    assert [(r.status, r.delta) for r in got if r.service == "sleeper"][2] == ("ok", 0) and len(got) == 16
+    report = {r.checked_at.minute: r for r in health.health_report(health.heartbeat_health(table, policy)).where(
+        F.hour("checked_at") == START_CHECKS.hour).collect()}
+    assert report[5].healthy and report[5].failed == []
+    assert (report[25].healthy, report[25].failed, report[25].failures) == (False, ["watcher"], 1)
+    assert report[45].failed == ["sleeper", "watcher"]
+
+
+START_CHECKS = dt.datetime(2026, 2, 27, 18, 5, tzinfo=dt.timezone.utc)

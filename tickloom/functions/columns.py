@@ -82,20 +82,25 @@ def exact_difference(a: Column | str, b: Column | str) -> Column:
 
     Spark's own difference of such wide decimals drops digits.  Below 10^16
     narrower operands avoid that; beyond, whole and fractional parts are
-    subtracted as integers and put together as text.
+    subtracted apart and put together as text.
     """
     a, b = _col(a), _col(b)
     wide = (F.abs(a) >= 10 ** 16) | (F.abs(b) >= 10 ** 16)
-    one, unit = F.lit(Decimal(1)), F.lit(Decimal(10 ** 12))
+    scale = 10 ** 12
 
-    def units(c: Column) -> Column:
-        whole = F.when(c < 0, F.ceil(c)).otherwise(F.floor(c)).cast(_KEY)
-        return (whole * unit).cast(_KEY) + ((c % one) * unit).cast(_KEY)
+    def whole(c: Column) -> Column:
+        return F.when(c < 0, F.ceil(c)).otherwise(F.floor(c)).cast(_KEY)
 
-    n = (units(a) - units(b)).cast(_KEY)
-    digits = F.abs(n).cast("string")
-    digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(13)), F.lit("0"))
-    text = F.concat(F.when(n < 0, "-").otherwise(""), F.substring(digits, F.lit(1), F.length(digits) - 12), F.lit("."), F.right(digits, F.lit(12)))
+    def fraction(c: Column) -> Column:
+        return ((c % F.lit(Decimal(1))) * F.lit(Decimal(scale))).cast("bigint")
+
+    parts = fraction(a) - fraction(b)
+    carry = F.when(parts >= scale, 1).when(parts <= -scale, -1).otherwise(0)
+    units, rest = (whole(a) - whole(b) + carry).cast(_KEY), parts - carry * F.lit(scale)
+    borrow = F.when((units > 0) & (rest < 0), 1).when((units < 0) & (rest > 0), -1).otherwise(0)
+    units, rest = (units - borrow).cast(_KEY), rest + borrow * F.lit(scale)
+    text = F.concat(F.when((units < 0) | (rest < 0), "-").otherwise(""), F.abs(units).cast("string"), F.lit("."),
+                    F.lpad(F.abs(rest).cast("string"), 12, "0"))
     return F.when(wide, text.cast(T.DecimalType(38, 12))).otherwise((narrow(a, 28) - narrow(b, 28)).cast(T.DecimalType(38, 12)))
 
 
