@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tickloom import session
 
+BATCH_ROWS = 2000
+
 # More rows than one Parquet file holds; leaves room for 2**30 files.
 FILE_ROWS = 1 << 33
 
@@ -20,6 +22,8 @@ _shared: set[str] = set()
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``."""
     share_code(spark)
+    # Texts are long: a Python worker holds a batch several times over.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return session.prepare(spark).read.parquet(f"{root}/{name}.parquet")
 
 
