@@ -2,7 +2,7 @@
 
 Clean candles are the newest fetch of each symbol-day, clipped to that UTC
 day, one row per (symbol, minute) with the earliest (page, pos) winning.
-Landed copies of a page are dropped first by a hash aggregate on the page key,
+Landed copies of a page are dropped first by an aggregate on the page key,
 whose map-side partial step collapses copies inside each task, so a page
 landed many times cannot pile up in one task.  The distinct pages are then
 shuffled once by (symbol, dt); every later step (newest fetch, explode, clip,

@@ -51,7 +51,7 @@ def read_layer(spark: SparkSession, path: str, dates: list[_dt.date] | None = No
 
 
 def layer_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The (symbol, dt) partitions a layer holds, from its folder names only."""
+    """The (symbol, dt) partitions a layer holds; only its partition columns are read."""
     if not _exists(spark, path):
         return spark.createDataFrame([], "symbol string, dt date")
     return read_layer(spark, path).select("symbol", "dt").distinct()
