@@ -95,6 +95,12 @@ class Landed:
         built = bar_ops.finish_bars(bar_ops.partial_bars(on_time))
         return built.where(lateness.closed_bars_filter(self.trades, self.width_s, self.grace_s))
 
+    def bars_of(self, trades: DataFrame) -> DataFrame:
+        """Bars the stream would have emitted had ``trades`` been all it read."""
+        flagged = lateness.flag_late(trades, self.width_s, self.grace_s, keep=self.materialize)
+        built = bar_ops.finish_bars(bar_ops.partial_bars(flagged.where(~F.col("late"))))
+        return built.where(lateness.closed_bars_filter(trades, self.width_s, self.grace_s))
+
     @cached_property
     def raw_stream_bars(self) -> DataFrame:
         return reconcile.type_stream_bars(self.stream_bars)
