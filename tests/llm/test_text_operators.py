@@ -268,6 +268,28 @@ def test_small_source_beside_a_large_one_reaches_its_target(spark):
     assert {r.doc_id: (r.taken, r.copies) for r in found} == {100: (12, 3), 101: (18, 3), 102: (9, 3)}
 
 
+def test_schedule_keeps_every_stretch_near_the_shares(spark):
+    wanted = {0: 1000, 1: 2999, 2: 1, 3: 0, 4: 700}
+    slots = mixing.schedule(spark.createDataFrame(list(wanted.items()), "source_no int, wanted long"), block_words=2)
+    found = [(r.source_no, r.block) for r in slots.orderBy("turn").collect()]
+    blocks = {n: -(-w // 2) for n, w in wanted.items()}
+    assert sorted(found) == [(n, b) for n, count in blocks.items() for b in range(count)]
+    assert slots.select("turn").distinct().count() == len(found)
+    seen = Counter()
+    for i, (n, block) in enumerate(found, 1):
+        assert block == seen[n]
+        seen[n] += 1
+        assert all(abs(seen[m] - i * blocks[m] / len(found)) < 12 for m in blocks)
+
+
+def test_pieces_of_the_mix_cover_each_target_once(spark):
+    rows = spark.createDataFrame([(0, 0, 5, 12, 30, 0), (1, 0, 7, 12, 30, 5), (2, 1, 3, 3, 2, 0), (3, 1, 0, 3, 2, 3)],
+                                 "row_id long, source_no int, size long, source_size long, wanted long, start long")
+    slots = mixing.schedule(rows.select("source_no", "wanted").distinct(), block_words=4)
+    taken = Counter((r.row_id, r["first"] + i) for r in mixing.pieces(rows, slots, block_words=4).collect() for i in range(r.words))
+    assert taken == {(0, i): 3 for i in range(5)} | {(1, i): 3 if i < 1 else 2 for i in range(7)} | {(2, 0): 1, (2, 1): 1}
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sizes = spark.createDataFrame([("a", 300), ("b", 10), ("c", 20), (None, 0)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

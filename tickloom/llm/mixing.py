@@ -1,9 +1,12 @@
-"""Mixing sources to target weights, exact to the word.
+"""Mixing sources to target weights by a low-discrepancy schedule.
 
-Each source's documents are shuffled and laid end to end.  The mix reads this
-row from its start until it has taken the source's target in words, and starts
-over whenever it reaches the end.  So every source reaches its target, however
-small it is beside the others.
+Each source's documents are shuffled and laid end to end, over again where its
+target is more than it holds, and the target is cut into blocks of equal numbers
+of words.  The points of the van der Corput sequence, mapped through the sources'
+cumulative numbers of blocks, deal out the slots of the mix, so that every
+stretch of it holds the sources in nearly their final shares.  The n-th slot of a
+source takes its n-th block.  Blocks divide each target exactly, so a source
+reaches it however small it is beside the others.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from tickloom.llm.tables import keep, with_row_number
 
 MOST_REPEATS = 3
 SHELVES = 1024
+BLOCK_WORDS = 4096
+STRETCH = 1 << 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -60,6 +65,55 @@ def placed(sizes: DataFrame, seed: int) -> DataFrame:
             .withColumn("start", F.col("before") + F.col("inside")).drop("draw", "shelf", "before", "inside"))
 
 
+def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """(source_no, wanted) to the slots of the mix: source_no, block (from 0) and ``turn``, the slot's place in the mix.
+
+    A source gets one slot for each block of at most ``block_words`` words.  The
+    sequence runs over a power of two of points, at least one for each block; so
+    every source's share of the unit interval holds enough of them, and its
+    surplus ones at the end are left out.  Turns are unique, with gaps.
+    """
+    everything = Window.partitionBy()
+    shares = (targets.where("wanted > 0").select("source_no", F.ceil(F.col("wanted") / block_words).alias("blocks"))
+              .withColumn("total", F.sum("blocks").over(everything))
+              .withColumn("before", F.sum("blocks").over(Window.orderBy("source_no")) - F.col("blocks"))
+              .withColumn("bits", F.length(F.bin(F.col("total") - 1))))
+    point = lambda blocks: F.expr(f"(cast({blocks} as decimal(20, 0)) * shiftleft(1L, bits) + total - 1) div total")
+    shelves = (shares.select("source_no", "blocks", "bits", point("before").alias("low"), (point("before + blocks") - 1).alias("high"))
+               .withColumn("shelf", F.explode(F.expr(f"sequence(low div {STRETCH}, high div {STRETCH})"))).repartition("source_no", "shelf"))
+    points = shelves.withColumn("point", F.explode(F.sequence(
+        F.greatest("low", F.col("shelf") * STRETCH), F.least("high", F.col("shelf") * STRETCH + STRETCH - 1))))
+    # The sequence's n-th point is n with its binary digits reversed; this reads n from the point.
+    turn = F.conv(F.reverse(F.lpad(F.bin("point"), F.col("bits"), F.lit("0"))), 2, 10).cast("long")
+    slots = points.select("source_no", "blocks", turn.alias("turn")).withColumn("stretch", F.floor(F.col("turn") / STRETCH))
+    # Ranks are counted in stretches whose totals are summed first, so a large source is no single task.
+    counts = slots.groupBy("source_no", "stretch").agg(F.count(F.lit(1)).alias("slots"))
+    earlier = counts.select("source_no", "stretch", (F.sum("slots").over(Window.partitionBy("source_no").orderBy("stretch")) - F.col("slots")).alias("earlier"))
+    inside = F.row_number().over(Window.partitionBy("source_no", "stretch").orderBy("turn")) - 1
+    return (slots.withColumn("inside", inside).join(earlier, ["source_no", "stretch"])
+            .withColumn("block", F.col("earlier") + F.col("inside")).where("block < blocks").select("source_no", "block", "turn"))
+
+
+def pieces(rows: DataFrame, slots: DataFrame, most_repeats: int = MOST_REPEATS, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix itself: row_id, ``first`` word and number of ``words`` of each piece of a document, with the ``turn`` it comes in.
+
+    ``rows`` (row_id, source_no, size, source_size, wanted, start) are cut where
+    their source's blocks end.
+    """
+    cut = (rows.where("size > 0").withColumn("blocks", F.ceil(F.col("wanted") / block_words))
+           .withColumn("even", F.expr("wanted div blocks")).withColumn("longer", F.expr("wanted % blocks"))
+           .withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))))
+           .withColumn("low", F.col("lap") * F.col("source_size") + F.col("start"))
+           .withColumn("high", F.least(F.col("low") + F.col("size"), "wanted")).where("low < high"))
+    # The first ``longer`` blocks hold one word more than the others.
+    block_of = lambda word: F.expr(f"if({word} < longer * (even + 1), ({word}) div (even + 1), longer + ({word} - longer * (even + 1)) div even)")
+    begin = lambda block: block * F.col("even") + F.least(block, "longer")
+    cut = cut.withColumn("block", F.explode(F.sequence(block_of("low"), block_of("high - 1"))))
+    first, end = F.greatest("low", begin(F.col("block"))), F.least("high", begin(F.col("block") + 1))
+    return cut.join(slots, ["source_no", "block"]).select(
+        "row_id", "turn", "size", (first - F.col("low")).alias("first"), (end - first).alias("words"))
+
+
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
                 weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
     """How much of every row the mix takes.
@@ -79,13 +133,13 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
     targets = keep(source_targets(rows, weights), "source-targets")
     numbered = rows.join(targets.select(F.col("source").alias("of"), "source_no", "source_size", "target"),
                          F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
-    wanted = F.greatest(F.round("target").cast("long"), F.lit(1))
-    whole = F.greatest(F.col("source_size"), F.lit(1))
-    rest = wanted % whole
-    passes = (wanted - rest) / whole
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
-    copies = passes + (F.col("start") + F.floor(F.col("size") / 2) < rest).cast("int")
-    some = lambda x: F.when(F.col("size") > 0, x).otherwise(0)
-    return placed(numbered, seed).select(
-        "doc_id", "size", "source_size", "target", some(taken).cast("long").alias("taken"),
-        some(F.greatest(copies, (F.col("start") == 0).cast("int"))).cast("int").alias("copies"), "row_id")
+    wanted = F.when(F.col("source_size") > 0, F.greatest(F.round("target").cast("long"), F.lit(1))).otherwise(0)
+    rows = keep(placed(numbered, seed).withColumn("wanted", wanted), "placed-rows")
+    mix = pieces(rows, schedule(targets.withColumn("wanted", wanted)))
+    middle = F.floor(F.col("size") / 2)
+    amounts = mix.groupBy("row_id").agg(
+        F.sum("words").alias("taken"), F.count_if((F.col("first") <= middle) & (middle < F.col("first") + F.col("words"))).alias("copies"))
+    at_least = ((F.col("start") == 0) & (F.col("size") > 0)).cast("long")
+    return rows.join(amounts, "row_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.greatest(F.coalesce("copies", F.lit(0)), at_least).cast("int").alias("copies"), "row_id")
