@@ -1,10 +1,12 @@
 """Repeated passages of words, wherever they begin or end in a line, in DataFrame functions only.
 
-Some words are marks: those whose hash says so, and every word too far behind
-the last such word.  Each passage of the given length then holds a mark with a
-few words after it, the same in every copy.  Where these few words stand in
-several places, all passages around them are compared by hash, and the words of
-later copies are deleted.
+Winnowing: of the short word runs inside each passage of the given length, the
+one with the smallest hash is the passage's mark, so equal passages have equal
+marks.  Neighbouring passages mostly share one.  Where a mark stands in several
+places, the match is extended both ways over all passages that share it: if the
+whole stretch equals an earlier one, all of it is repeated.  Only the first place
+of each different stretch is compared passage by passage.  Later copies are
+deleted.
 """
 
 from __future__ import annotations
@@ -13,49 +15,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import lines
-from tickloom.llm.tables import keep, with_row_number
+from tickloom.llm.tables import keep, numbered_in_files
 
 MARK_WORDS = 16
-MARK_EVERY = 10
 SPACE = " \t\n\x0b\x0c\r"
+PLACE_BITS = (1 << 32) - 1
 
 
 def _words(text: str) -> Column:
     return F.split(F.trim(text, F.lit(SPACE)), r"[\x20\x09-\x0D]+")
 
 
+def _hashed_words(text: str) -> Column:
+    return F.transform(_words(text), lambda x: F.xxhash64(x))
+
+
+def _place(at: str) -> Column:
+    """Where words stand, in the order in which the first copy stays."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id", F.col(at).alias("at"))
+
+
 def passage_marks(rows: DataFrame, run_words: int) -> DataFrame:
-    """(row_id, text) to every mark: its place ``at`` and the hash of the words from there on."""
+    """(row_id, doc_id, text) to every mark: the hash of its words, the passages from ``low`` to ``high`` that share it,
+    and the hash of the ``stretch`` of words that these passages cover."""
     length = min(MARK_WORDS, (run_words + 2) // 3)
-    gap = run_words - length
-    chosen = F.array_compact(F.transform("words", lambda x, i: F.when(F.pmod(F.xxhash64(x), F.lit(MARK_EVERY)) == 0, i)))
-    stops = F.concat(F.array(F.lit(-1)), chosen, F.array(F.size("words")))
-    far = F.flatten(F.transform("stops", lambda p, j: F.when(
-        F.get("stops", j + 1) > p + gap + 1, F.sequence(p + gap + 1, F.get("stops", j + 1) - 1)).otherwise(F.array().cast("array<int>"))))
-    marks = F.filter(F.concat("stops", far), lambda i: (i >= 0) & (i + length <= F.size("words")))
-    return (rows.select("row_id", _words("text").alias("words")).where(F.size("words") >= run_words)
-            .select("row_id", "words", stops.alias("stops"))
-            .select("row_id", F.explode(F.transform(marks, lambda i: F.struct(
-                i.alias("at"), F.xxhash64(F.slice("words", i + 1, length)).alias("mark")))).alias("of"))
-            .select("row_id", "of.at", "of.mark"))
+    width = run_words - length + 1
+    # A short run's code is half of its hash with its place below, so the leftmost of equal ones is the smallest.
+    code = lambda i: F.xxhash64(F.slice("hashes", i + 1, length)).bitwiseAND(F.lit(~PLACE_BITS)).bitwiseOR(i.cast("long"))
+    at = lambda x: x.bitwiseAND(F.lit(PLACE_BITS)).cast("int")
+    before = lambda j: F.get("least", j - 1)
+    coded = (rows.select("row_id", "doc_id", _hashed_words("text").alias("hashes")).where(F.size("hashes") >= run_words)
+             .select("row_id", "doc_id", "hashes", F.transform(F.sequence(F.lit(0), F.size("hashes") - length), code).alias("codes")))
+    least = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("codes") - width), lambda s: F.array_min(F.slice("codes", s + 1, width))))
+    # A mark takes over when it enters the window with a smaller code, or when the one before it has left.
+    low = F.transform("least", lambda x, j: F.when(j == 0, 0).when(x < before(j), at(x) - width + 1).otherwise(at(before(j)) + 1))
+    found = (coded.select("row_id", "doc_id", "hashes", least.alias("least")).select("row_id", "doc_id", "hashes", "least", low.alias("lows"))
+             .select("row_id", "doc_id", F.explode(F.transform("lows", lambda a, j: _stretch(
+                 a, F.coalesce(F.get("lows", j + 1), F.size("hashes") - run_words + 1) - 1, at(F.get("least", j)), length, run_words))).alias("of")))
+    return found.select("row_id", "doc_id", "of.*")
+
+
+def _stretch(low: Column, high: Column, at: Column, length: int, run_words: int) -> Column:
+    return F.struct(low.alias("low"), high.alias("high"), F.xxhash64(F.slice("hashes", at + 1, length)).alias("mark"),
+                    F.xxhash64(F.slice("hashes", low + 1, high - low + run_words)).alias("stretch"))
 
 
 def repeated_passages(rows: DataFrame, run_words: int) -> DataFrame:
     """(row_id, doc_id, text) to row_id and ``starts``: the sorted places of all passages of ``run_words`` words that stand earlier."""
-    length = min(MARK_WORDS, (run_words + 2) // 3)
     marks = keep(passage_marks(rows, run_words), "passage-marks")
-    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    near = marks.join(shared, "mark", "left_semi").groupBy("row_id").agg(F.collect_list("at").alias("marks"))
-    starts = F.array_distinct(F.flatten(F.transform("marks", lambda a: F.sequence(
-        F.greatest(a + length - run_words, F.lit(0)), F.greatest(a, F.lit(0))))))
-    found = (rows.join(near, "row_id").select("row_id", "doc_id", F.transform(_words("text"), lambda x: F.xxhash64(x)).alias("hashes"), starts.alias("starts"))
-             .select("row_id", "doc_id", F.explode(F.transform(
-                 F.filter("starts", lambda s: s + run_words <= F.size("hashes")),
-                 lambda s: F.struct(s.alias("at"), F.xxhash64(F.slice("hashes", s + 1, run_words)).alias("hash")))).alias("of")))
-    passages = keep(found.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id", "of.at").alias("place"), "of.hash"), "passages")
-    first = passages.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first < final")
-    later = passages.join(first.select("hash", "first"), "hash").where("place > first")
-    return later.groupBy("place.row_id").agg(F.sort_array(F.collect_list("place.at")).alias("starts"))
+    stretches = marks.groupBy("mark", "stretch").agg(F.min(_place("low")).alias("first"), F.max(_place("low")).alias("final"), F.max(F.col("high") - F.col("low")).alias("more"))
+    stretches = keep(stretches, "stretches")
+    copied = stretches.where("first < final").select("stretch", "mark", "first")
+    later = marks.join(copied, ["mark", "stretch"]).where(_place("low") > F.col("first")).select("row_id", "low", "high")
+
+    several = stretches.groupBy("mark").agg(F.count(F.lit(1)).alias("stretches")).where("stretches > 1")
+    different = (stretches.join(several, "mark", "left_semi").groupBy("first.row_id")
+                 .agg(F.collect_list(F.struct(F.col("first.at").alias("low"), "more")).alias("spans")))
+    starts = F.flatten(F.transform("spans", lambda x: F.sequence(x["low"], x["low"] + x["more"])))
+    single = (rows.join(different, "row_id").select("row_id", "doc_id", _hashed_words("text").alias("hashes"), starts.alias("starts"))
+              .select("row_id", "doc_id", F.explode(F.transform("starts", lambda s: F.struct(
+                  s.alias("at"), F.xxhash64(F.slice("hashes", s + 1, run_words)).alias("hash")))).alias("of")))
+    passages = keep(single.select("row_id", "doc_id", "of.*"), "passages")
+    first = keep(passages.groupBy("hash").agg(F.min(_place("at")).alias("first"), F.max(_place("at")).alias("final"))
+                 .where("first < final").select("hash", "first"), "first-passages")
+    again = passages.join(first, "hash").where(_place("at") > F.col("first")).select("row_id", F.col("at").alias("low"), F.col("at").alias("high"))
+    spans = later.unionByName(again).groupBy("row_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    return spans.select("row_id", F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda x: F.sequence(x["low"], x["high"]))))).alias("starts"))
 
 
 def _without_passages(rows: DataFrame, run_words: int) -> DataFrame:
@@ -85,7 +110,11 @@ def without_repeats(documents: DataFrame, run_lines: int = lines.RUN_LINES, run_
 
     Returns doc_id, text, n_lines and n_removed (lines).
     """
-    rows = keep(with_row_number(documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))), "texts")
+    number = "row_id"
+    while number in documents.columns:
+        number = f"_{number}"
+    rows = numbered_in_files(documents, number).select(
+        F.col(number).alias("row_id"), "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     in_lines = lines.repeated_lines(rows, run_lines, run_words).select("row_id", "gone", F.lit(None).cast("array<int>").alias("starts"))
     in_words = repeated_passages(rows, run_words).select("row_id", F.lit(None).cast("array<int>").alias("gone"), "starts")
     found = in_lines.union(in_words).groupBy("row_id").agg(
