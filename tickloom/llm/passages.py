@@ -1,4 +1,4 @@
-"""Repeated passages of words, wherever they begin or end in a line, in DataFrame functions only.
+"""Repeated passages of words, wherever they begin or end in a line.
 
 Winnowing: of the short word runs inside each passage of the given length, the
 one with the smallest hash is the passage's mark, so equal passages have equal
@@ -6,28 +6,48 @@ marks.  Neighbouring passages mostly share one.  Where a mark stands in several
 places, the match is extended both ways over all passages that share it: if the
 whole stretch equals an earlier one, all of it is repeated.  Only the first place
 of each different stretch is compared passage by passage.  Later copies are
-deleted.
+deleted.  Words are hashed with numpy inside the tasks that read the texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import lines
 from tickloom.llm.tables import keep, numbered_in_files
+from tickloom.llm.words import AS_WRITTEN, BASE, U64, Words, buffers, mixed, slices, words
 
 MARK_WORDS = 16
 SPACE = " \t\n\x0b\x0c\r"
 PLACE_BITS = (1 << 32) - 1
 
 
-def _words(text: str) -> Column:
-    return F.split(F.trim(text, F.lit(SPACE)), r"[\x20\x09-\x0D]+")
+def _hashed(column: pa.Array, run_words: int) -> Iterator[tuple[int, int, Words]]:
+    """Words of ranges ``(lo, hi, words)`` of texts that hold at least one passage together."""
+    data, offsets = buffers(column)
+    for lo, hi in slices(offsets):
+        found = words(data, offsets[lo:hi + 1], AS_WRITTEN)
+        if len(found.hashes) >= run_words:
+            yield lo, hi, found
+
 
+def _chained(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mixed(a + b * U64(BASE))
 
-def _hashed_words(text: str) -> Column:
-    return F.transform(_words(text), lambda x: F.xxhash64(x))
+
+def windowed(values: np.ndarray, length: int, join: Callable) -> np.ndarray:
+    """``join`` over every ``length`` consecutive values, by joining ever longer windows in pairs, the last two overlapping."""
+    size = 1
+    while size < length:
+        step = min(size, length - size)
+        values = join(values[:-step], values[step:])
+        size += step
+    return values
 
 
 def _place(at: str) -> Column:
@@ -39,25 +59,47 @@ def passage_marks(rows: DataFrame, run_words: int) -> DataFrame:
     """(row_id, doc_id, text) to every mark: the hash of its words, the passages from ``low`` to ``high`` that share it,
     and the hash of the ``stretch`` of words that these passages cover."""
     length = min(MARK_WORDS, (run_words + 2) // 3)
-    width = run_words - length + 1
-    # A short run's code is half of its hash with its place below, so the leftmost of equal ones is the smallest.
-    code = lambda i: F.xxhash64(F.slice("hashes", i + 1, length)).bitwiseAND(F.lit(~PLACE_BITS)).bitwiseOR(i.cast("long"))
-    at = lambda x: x.bitwiseAND(F.lit(PLACE_BITS)).cast("int")
-    before = lambda j: F.get("least", j - 1)
-    coded = (rows.select("row_id", "doc_id", _hashed_words("text").alias("hashes")).where(F.size("hashes") >= run_words)
-             .select("row_id", "doc_id", "hashes", F.transform(F.sequence(F.lit(0), F.size("hashes") - length), code).alias("codes")))
-    least = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("codes") - width), lambda s: F.array_min(F.slice("codes", s + 1, width))))
-    # A mark takes over when it enters the window with a smaller code, or when the one before it has left.
-    low = F.transform("least", lambda x, j: F.when(j == 0, 0).when(x < before(j), at(x) - width + 1).otherwise(at(before(j)) + 1))
-    found = (coded.select("row_id", "doc_id", "hashes", least.alias("least")).select("row_id", "doc_id", "hashes", "least", low.alias("lows"))
-             .select("row_id", "doc_id", F.explode(F.transform("lows", lambda a, j: _stretch(
-                 a, F.coalesce(F.get("lows", j + 1), F.size("hashes") - run_words + 1) - 1, at(F.get("least", j)), length, run_words))).alias("of")))
-    return found.select("row_id", "doc_id", "of.*")
-
-
-def _stretch(low: Column, high: Column, at: Column, length: int, run_words: int) -> Column:
-    return F.struct(low.alias("low"), high.alias("high"), F.xxhash64(F.slice("hashes", at + 1, length)).alias("mark"),
-                    F.xxhash64(F.slice("hashes", low + 1, high - low + run_words)).alias("stretch"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, found in _hashed(batch.column("text"), run_words):
+                short, whole = windowed(found.hashes, length, _chained), windowed(found.hashes, run_words, _chained)
+                # Half of the hash with the place below: the leftmost of equal ones is the smallest.
+                codes = short & ~U64(PLACE_BITS) | np.arange(len(short), dtype=U64)
+                least = (windowed(codes, run_words - length + 1, np.minimum) & U64(PLACE_BITS)).astype(np.int64)
+                text = np.repeat(np.arange(hi - lo), np.diff(found.first))[:len(least)]
+                inside = np.flatnonzero(np.arange(len(least)) + run_words <= found.first[text + 1])
+                if not len(inside):
+                    continue
+                least, text = least[inside], text[inside]
+                begins = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])]))
+                low, high = inside[begins], inside[np.append(begins[1:], len(inside)) - 1]
+                text, start = text[begins], found.first[text[begins]]
+                stretch = _chained(_chained(whole[low], whole[high]), (high - low).astype(U64))
+                part = batch.select(["row_id", "doc_id"]).take(pa.array(text + lo))
+                numbers = [pa.array((low - start).astype(np.int32)), pa.array((high - start).astype(np.int32)),
+                           pa.array(short[least[begins]].view(np.int64)), pa.array(stretch.view(np.int64))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *numbers], ["row_id", "doc_id", "low", "high", "mark", "stretch"])
+
+    return rows.select("row_id", F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "row_id long, doc_id long, low int, high int, mark long, stretch long")
+
+
+def passages_at(rows: DataFrame, run_words: int) -> DataFrame:
+    """(row_id, doc_id, text, starts) to row_id, doc_id and the place ``at`` and ``hash`` of the passage at each start."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, found in _hashed(batch.column("text"), run_words):
+                part = batch.slice(lo, hi - lo)
+                starts = part.column("starts")
+                at, text = starts.flatten(), np.repeat(np.arange(hi - lo), starts.value_lengths().to_numpy(zero_copy_only=False))
+                hashes = windowed(found.hashes, run_words, _chained)[found.first[text] + at.to_numpy()]
+                ids = part.select(["row_id", "doc_id"]).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([*ids.columns, at, pa.array(hashes.view(np.int64))], ["row_id", "doc_id", "at", "hash"])
+
+    return rows.select("row_id", F.col("doc_id").cast("long").alias("doc_id"), "text", "starts").mapInArrow(
+        run, "row_id long, doc_id long, at int, hash long")
 
 
 def repeated_passages(rows: DataFrame, run_words: int) -> DataFrame:
@@ -72,10 +114,8 @@ def repeated_passages(rows: DataFrame, run_words: int) -> DataFrame:
     different = (stretches.join(several, "mark", "left_semi").groupBy("first.row_id")
                  .agg(F.collect_list(F.struct(F.col("first.at").alias("low"), "more")).alias("spans")))
     starts = F.flatten(F.transform("spans", lambda x: F.sequence(x["low"], x["low"] + x["more"])))
-    single = (rows.join(different, "row_id").select("row_id", "doc_id", _hashed_words("text").alias("hashes"), starts.alias("starts"))
-              .select("row_id", "doc_id", F.explode(F.transform("starts", lambda s: F.struct(
-                  s.alias("at"), F.xxhash64(F.slice("hashes", s + 1, run_words)).alias("hash")))).alias("of")))
-    passages = keep(single.select("row_id", "doc_id", "of.*"), "passages")
+    single = rows.join(different, "row_id").select("row_id", "doc_id", "text", starts.alias("starts"))
+    passages = keep(passages_at(single, run_words), "passages")
     first = keep(passages.groupBy("hash").agg(F.min(_place("at")).alias("first"), F.max(_place("at")).alias("final"))
                  .where("first < final").select("hash", "first"), "first-passages")
     again = passages.join(first, "hash").where(_place("at") > F.col("first")).select("row_id", F.col("at").alias("low"), F.col("at").alias("high"))
