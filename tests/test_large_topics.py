@@ -1,6 +1,6 @@
 """Work on the trade topic stays in small tasks, and each message is parsed once."""
 
-from tickloom.sources.trades import malformed_trades
+from tickloom.sources.trades import malformed_trades, route_envelopes
 
 from util import messages
 
@@ -12,3 +12,10 @@ def test_quarantine_parses_each_body_once(spark):
     found = malformed_trades(messages(spark, MADE_UP))
     assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
     assert sorted(r.kafka_offset for r in found.collect()) == [1, 2, 3]
+
+
+def test_frames_are_not_gathered_before_the_shuffle(spark):
+    found = route_envelopes(messages(spark, MADE_UP))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning", 1)[1]
+    assert [tuple(r) for r in found.collect()] == [(0, 1, "AB", '{"data":{"s":"AB"}}')]
