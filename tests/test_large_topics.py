@@ -1,8 +1,14 @@
 """Work on the trade topic stays in small tasks, and each message is parsed once."""
 
+from pyspark.sql import functions as F
+
+from tickloom.plans.landed import Landed
+from tickloom.plans.stream import replay, run_bar_stream
+from tickloom.sources import topic
 from tickloom.sources.trades import malformed_trades, route_envelopes
 
-from util import messages
+from sample_data import data_root
+from util import messages, rows
 
 MADE_UP = [(0, 1, None, '{"data":{"s":"AB"}}', "2026-03-01 10:00:00"), (0, 1, None, '{"data":{"s":"AB"}}', "2026-03-01 10:00:00"),
            (0, 2, None, '{"data":1}', "2026-03-01 10:00:01"), (0, 3, None, None, "2026-03-01 10:00:02")]
@@ -19,3 +25,19 @@ def test_frames_are_not_gathered_before_the_shuffle(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan.split("Exchange hashpartitioning", 1)[1]
     assert [tuple(r) for r in found.collect()] == [(0, 1, "AB", '{"data":{"s":"AB"}}')]
+
+
+def test_large_topics_are_replayed_in_more_files(spark, monkeypatch):
+    monkeypatch.setattr(topic, "FILE_MESSAGES", 100)
+    w = Landed(spark, data_root("sf0.001"))
+    replay(w)
+    landed = spark.read.parquet(f"{w.workspace}/topic")
+    assert landed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 200
+    assert landed.count() == w.table("trade_messages").select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_bars_do_not_depend_on_the_number_of_files(spark, monkeypatch):
+    monkeypatch.setattr(topic, "FILE_MESSAGES", 300)
+    w = Landed(spark, data_root("sf0.001"))
+    found = run_bar_stream(w, chunk_s=86_400).read_bars(spark).drop("dt")
+    assert rows(found) == rows(w.stream_bars.select(*found.columns))
