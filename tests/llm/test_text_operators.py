@@ -162,7 +162,16 @@ def test_language_model_learns_from_all_training_texts(spark, monkeypatch):
     monkeypatch.setattr(scoring, "learned_parts", lambda *a: met.append(learned(*a).agg(F.sum("tokens")).first()[0]) or learned(*a))
     rows = [(i, prose(i, 6000 if i < 4 else 20), "a", 0, 0) for i in range(40)]
     found = scoring.document_scores(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 5 == 1).collect()
-    assert set(met) == {sum(r.n_tokens for r in found if not r.held_out)}
+    assert sum(met) == sum(r.n_tokens for r in found if not r.held_out)
+
+
+def test_language_model_learns_alike_from_corpora_of_any_size(spark, monkeypatch):
+    turns, nothing = [], spark.createDataFrame([], "tokens long, weights binary")
+    monkeypatch.setattr(scoring, "learned_parts", lambda blocks, model, *how: turns.append(how) or nothing)
+    blocks = spark.range(1).withColumnRenamed("id", "block")
+    for tokens in (7, 10 ** 12):
+        scoring._trained_model(blocks, tokens, np.ones(language_model.CLASSES))
+    assert len(turns) == 2 * scoring.ROUNDS and turns[:scoring.ROUNDS] == turns[scoring.ROUNDS:]
 
 
 def test_recurrent_model_gradient_and_lanes():
