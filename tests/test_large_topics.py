@@ -3,9 +3,9 @@
 from pyspark.sql import functions as F
 
 from tickloom.plans.landed import Landed
-from tickloom.plans.stream import replay, run_bar_stream
+from tickloom.plans.stream import batch_parts, replay, run_bar_stream
 from tickloom.sources import topic
-from tickloom.sources.trades import malformed_trades, route_envelopes
+from tickloom.sources.trades import classify_once, malformed_trades, route_envelopes
 
 from sample_data import data_root
 from util import messages, rows
@@ -41,3 +41,16 @@ def test_bars_do_not_depend_on_the_number_of_files(spark, monkeypatch):
     w = Landed(spark, data_root("sf0.001"))
     found = run_bar_stream(w, chunk_s=86_400).read_bars(spark).drop("dt")
     assert rows(found) == rows(w.stream_bars.select(*found.columns))
+
+
+def test_large_batches_are_shared_by_more_tasks(spark):
+    assert batch_parts(spark, 1) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert batch_parts(spark, 900) == 900
+    found = classify_once(messages(spark, MADE_UP), 60, 23)
+    assert found.rdd.getNumPartitions() == 23
+    assert sorted(r.kafka_offset for r in found.collect()) == [1, 2, 3]
+
+
+def test_trades_of_a_bar_are_not_moved_again(spark):
+    bars = classify_once(messages(spark, MADE_UP), 60, 5).groupBy("symbol", "minute").count()
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
