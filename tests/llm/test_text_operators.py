@@ -174,6 +174,17 @@ def test_language_model_learns_alike_from_corpora_of_any_size(spark, monkeypatch
     assert len(turns) == 2 * scoring.ROUNDS and turns[:scoring.ROUNDS] == turns[scoring.ROUNDS:]
 
 
+def test_language_model_learns_from_the_blocks_of_a_task_together(spark):
+    rows = spark.range(0, 8, 1, 2).select(F.col("id").alias("doc_id"), F.lit(True).alias("learn"), F.lit("a b c").alias("text"))
+    none = [F.lit(None).cast("array<long>").alias(c) for c in ("places", "counts", "ranks")]
+    blocks = scoring.word_blocks(rows).select("*", *none).coalesce(1)
+    found = scoring.learned_parts(blocks, language_model.RecurrentModel(), 0, 0.01).collect()
+    # Two blocks, each giving the first of its four texts: three words and an end, all unseen elsewhere.
+    together = language_model.RecurrentModel().fit(np.full(8, language_model.HEAD), np.array([0, 4, 8]), 1, rate=0.01, go_on=True)
+    assert [r.tokens for r in found] == [8]
+    assert np.allclose(np.frombuffer(found[0].weights) / 8, together.packed(), atol=1e-5)
+
+
 def test_recurrent_model_gradient_and_lanes():
     draw = np.random.default_rng(4)
     first = np.array([0, 40, 41, 90, 400])
