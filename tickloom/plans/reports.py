@@ -12,6 +12,7 @@ from tickloom.operators import candles, gaps, health, listing_audit, market, res
 from tickloom.operators.reconcile import type_stream_bars
 from tickloom.plans.landed import AS_OF, Landed
 from tickloom.plans.stream import live_24h_ticker
+from tickloom.sources.trades import valid_trades
 
 
 def daily_market_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +51,8 @@ def universe_selection(spark: SparkSession, root: str) -> DataFrame:
     """Which pairs to track from now on, beside those tracked now."""
     w = Landed(spark, root)
     ticker = live_24h_ticker(spark, root)
-    return selection.universe_selection(w.materialize(w.listings, "listings"), w.universe, ticker, w.trades)
+    # Copies of a message do not move a pair's price range, so they need not be dropped here.
+    return selection.universe_selection(w.materialize(w.listings, "listings"), w.universe, ticker, valid_trades(w.messages))
 
 
 def current_minute_series(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
