@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime as dt
+import glob
 import io
 import tempfile
 from decimal import Decimal
@@ -151,3 +152,17 @@ def test_bronze_layer_round_trip_and_pruning(spark):
     with contextlib.redirect_stdout(out):
         pruned.explain("formatted")
     assert "PartitionFilters: [dt" in out.getvalue() and "ReadSchema: struct<minute" in out.getvalue()
+
+
+def test_a_large_date_is_written_by_several_tasks(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    day = spark.range(20_000).select("id", F.xxhash64("id").alias("value"), F.lit(dt.date(2026, 3, 1)).alias("dt"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20KB")
+    try:
+        layers.write_partitioned(day.repartition(8), path, ["dt"])
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{path}/dt=2026-03-01/*.parquet")) > 1
+    assert spark.read.parquet(path).select("id", "value", "dt").exceptAll(day).isEmpty() and spark.read.parquet(path).count() == 20_000

@@ -38,7 +38,8 @@ def grow_fact(w, batches: list[tuple[DataFrame, _dt.datetime]]) -> DataFrame:
         layers.replace_days(rows, raw_path, loaded_at)
         raw = w.spark.read.parquet(raw_path)
         fact = w.spark.read.parquet(fact_path) if _exists(w.spark, fact_path) else None
-        delta_raw = rows_after_mark(raw, fact)
+        # A load is often a single date in one file; its rows are built on all cores.
+        delta_raw = rows_after_mark(raw, fact).repartition(w.spark.sparkContext.defaultParallelism, "symbol", "minute")
         delta = w.materialize(marts.build_fact(delta_raw, dim), f"fact_delta_{i}")
         layers.merge_into_table(w.spark, fact_path, delta, FACT_KEY, "date_key", f"{w.workspace}/staging/fact_{i}")
     return w.spark.read.parquet(fact_path)

@@ -20,8 +20,11 @@ from tickloom.schemas import CANDLE_LAYER
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], sort_cols: list[str] | None = None,
                       compression: str = "zstd") -> None:
-    """Replace exactly the partitions (by ``keys``) present in ``df`` under ``path``."""
-    out = df.repartition(*keys)
+    """Replace exactly the partitions (by ``keys``) present in ``df`` under ``path``.
+
+    Small partitions are written whole by one task, large ones are shared by several.
+    """
+    out = df.hint("rebalance", *keys)
     if sort_cols:
         out = out.sortWithinPartitions(*keys, *sort_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -88,8 +91,9 @@ def merge_into_table(spark: SparkSession, path: str, delta: DataFrame, keys: lis
         write_partitioned(delta, path, [date_col])
         return True
     target = spark.read.parquet(path)
-    touched = delta.select(date_col).distinct()
-    current = target.join(touched, date_col, "left_semi")
+    # At most one row per date; known dates let the read skip the folders of all others.
+    touched = [r[0] for r in delta.select(date_col).distinct().collect()]
+    current = target.where(F.col(date_col).isin(touched))
     merged = merge_incremental(current, delta.select(*target.columns), keys)
     merged.write.mode("overwrite").parquet(staging_path)
     write_partitioned(spark.read.parquet(staging_path), path, [date_col])
